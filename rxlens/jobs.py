@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlens.config import DEFAULT_AS_OF
-from rxlens.plans import dims, fills, refills
+from rxlens.plans import dims, fills, history, lineage, refills, reporting, schedule, segments
 from rxlens.sources.io import Sources
 
 
@@ -99,3 +99,139 @@ def dim_drug_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drug_product_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return dims.drug_product_keys(_src(spark, source_dir))
+
+
+# History, schedules and roll-ups
+
+def _fills_and_state(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF):
+    src = _src(spark, source_dir)
+    f = fills.fill_fact(src)
+    return src, f, refills.refill_state(src, as_of, fills=f)
+
+
+def refill_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, f, st = _fills_and_state(spark, source_dir)
+    return history.refill_events(f, st)
+
+
+def _history(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    _, f, st = _fills_and_state(spark, source_dir, as_of)
+    return history.refill_status_history(history.refill_events(f, st), st, as_of)
+
+
+def refill_status_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _history(spark, source_dir)
+
+
+def refill_status_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.refill_status_monthly(_history(spark, source_dir))
+
+
+def refill_status_weekly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.refill_status_weekly(_history(spark, source_dir))
+
+
+def refill_schedule_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, f, st = _fills_and_state(spark, source_dir)
+    return schedule.refill_schedule(f, st).drop("start_date")
+
+
+def refill_plan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, f, st = _fills_and_state(spark, source_dir)
+    return schedule.refill_plan(f, schedule.refill_schedule(f, st))
+
+
+def refill_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, _, st = _fills_and_state(spark, source_dir)
+    return schedule.refill_forecast(st)
+
+
+def refill_forecast_plan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, f, st = _fills_and_state(spark, source_dir)
+    return schedule.refill_forecast_plan(f, schedule.refill_forecast(st))
+
+
+def fact_master_prescription_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src, f, st = _fills_and_state(spark, source_dir)
+    return schedule.fact_master_prescription(f, st, refills.renewal_chains(src))
+
+
+def monthly_dispensing_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return schedule.monthly_dispensing_summary(fills.fill_fact(_src(spark, source_dir)))
+
+
+def renewal_lineage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lineage.renewal_lineage(_src(spark, source_dir).prescription)
+
+
+# Segments
+
+def _segment_rows(spark: SparkSession, source_dir: str):
+    src, f, st = _fills_and_state(spark, source_dir)
+    return src, segments.segment_rows(f, st, dims.dim_vet(src))
+
+
+def segment_drug_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.segment_drug(_segment_rows(spark, source_dir)[1])
+
+
+def segment_owner_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.segment_owner(_segment_rows(spark, source_dir)[1])
+
+
+def segment_practice_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.segment_practice(_segment_rows(spark, source_dir)[1])
+
+
+def segment_vet_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.segment_vet(_segment_rows(spark, source_dir)[1])
+
+
+def segment_practice_zip_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src, rows = _segment_rows(spark, source_dir)
+    return segments.segment_practice_zip(rows, dims.dim_practice(src))
+
+
+def segment_patient_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src, f, st = _fills_and_state(spark, source_dir)
+    return segments.segment_patient(f, st, dims.dim_vet(src))
+
+
+# Reporting
+
+def analyst_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src, f, st = _fills_and_state(spark, source_dir)
+    return reporting.analyst_view(
+        f, dims.dim_drug(src), src.drug_master, dims.dim_vet(src), refills.renewal_chains(src),
+        dims.dim_patient(src), src.patient_master, dims.dim_owner(src), st)
+
+
+def fills_pivot_by_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, f, st = _fills_and_state(spark, source_dir)
+    return reporting.fills_pivot_by_status(f, st)
+
+
+def fill_amount_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting.fill_amount_histogram(fills.fill_fact(_src(spark, source_dir)))
+
+
+def elapsed_periods_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting.elapsed_periods(fills.fill_fact(_src(spark, source_dir)))
+
+
+def fill_surrogate_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting.fill_surrogate_keys(fills.fill_fact(_src(spark, source_dir)))
+
+
+def approx_segment_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting.approx_segment_counts(fills.fill_fact(_src(spark, source_dir)))
+
+
+def refill_gap_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reporting.refill_gap_quantiles(fills.fill_fact(_src(spark, source_dir)))
+
+
+def owner_vet_distance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    return reporting.owner_vet_distance(src.prescription, src.responsible_party_master,
+                                        src.doctor_master, src.zip_master)
