@@ -58,14 +58,17 @@ def contains_any(c: str | Column, needles, case_insensitive: bool = True) -> Col
     return cond
 
 
-def clean_email(c: str | Column, require_shape: bool = True) -> Column:
-    """Trim and lower-case an email; NULL for placeholder hosts or, when
-    ``require_shape``, for text lacking an '@' with a later '.'."""
+def clean_email(c: str | Column, require_shape: bool = True, block_markers: bool = True) -> Column:
+    """Trim and lower-case an email; NULL for placeholder hosts (when
+    ``block_markers``) or, when ``require_shape``, for text lacking an '@'
+    with a later '.'."""
     raw = col_(c)
     low = F.lower(F.trim(raw))
-    bad = contains_any(low, BLOCKED_EMAIL_MARKERS, case_insensitive=False)
+    bad = F.lit(False)
+    if block_markers:
+        bad = contains_any(low, BLOCKED_EMAIL_MARKERS, case_insensitive=False)
     if require_shape:
-        bad = bad | ~low.rlike(r"@.*\.")
+        bad = bad | ~low.rlike(r"(?s)@.*\.")
     return F.when(raw.isNull() | bad, F.lit(None).cast("string")).otherwise(low)
 
 

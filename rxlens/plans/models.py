@@ -31,11 +31,19 @@ def fills_known_at(fills: DataFrame, cutoff: dt.date) -> DataFrame:
                         & (F.col("dispense_date").isNull() | (F.col("dispense_date") <= date_lit(cutoff))))
 
 
-def open_features(src: Sources, fills: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Open prescriptions at ``cutoff`` with features from data known then."""
+def open_features(src: Sources, fills: DataFrame, cutoff: dt.date,
+                  population: DataFrame | None = None) -> DataFrame:
+    """Features from data known at ``cutoff`` for the prescriptions open then.
+
+    The population is the given ``rxno`` set, else the prescriptions whose
+    status computed from the known data alone is Open.
+    """
     known = fills_known_at(fills, cutoff)
     st = refill_state(src, dt.datetime(cutoff.year, cutoff.month, cutoff.day), fills=known)
-    o = st.filter(F.col("refill_status") == "Open")
+    if population is None:
+        o = st.filter(F.col("refill_status") == "Open")
+    else:
+        o = population.select("rxno").join(st, "rxno", "left")
     counts = known.groupBy(F.col("rxno").alias("_r")).agg(F.count(F.lit(1)).alias("nbr_fills"))
     c = date_lit(cutoff)
     o = o.join(counts, F.col("rxno") == F.col("_r"), "left")
@@ -74,6 +82,10 @@ def refill_lapse_model(src: Sources, fills: DataFrame, train_cutoff: dt.date = d
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train.na.fill(0.0, FEATURES))
-    score = open_features(src, fills, score_cutoff).na.fill(0.0, FEATURES)
+    score_at = dt.datetime(score_cutoff.year, score_cutoff.month, score_cutoff.day)
+    # Which prescriptions are open at the scoring date is the status as of that date;
+    # the features themselves only see data known by then.
+    population = refill_state(src, score_at, fills=fills).filter(F.col("refill_status") == "Open")
+    score = open_features(src, fills, score_cutoff, population).na.fill(0.0, FEATURES)
     return model.transform(score).select(
         "rxno", vector_to_array("probability")[1].alias("p_lapse"))
