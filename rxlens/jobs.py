@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxlens.config import DEFAULT_AS_OF
 from rxlens.plans import dims, fills, history, lineage, refills, reporting, schedule, segments
-from rxlens.sources.io import Sources
+from rxlens.session import work_dir
+from rxlens.sources.io import Sources, stored
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -104,9 +105,14 @@ def drug_product_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # History, schedules and roll-ups
 
 def _fills_and_state(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF):
+    """The fill fact and the refill state, each computed once and checkpointed
+    to the shared checkpoint folder: every later step reads the stored rows
+    instead of re-running the joins, and a lost executor costs a re-read, not
+    a recomputation of the whole lineage."""
     src = _src(spark, source_dir)
-    f = fills.fill_fact(src)
-    return src, f, refills.refill_state(src, as_of, fills=f)
+    folder = work_dir(spark, "fills")
+    f = stored(fills.fill_fact(src), folder, "fill_fact")
+    return src, f, stored(refills.refill_state(src, as_of, fills=f), folder, "refill_state")
 
 
 def refill_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,7 +122,8 @@ def refill_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _history(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     _, f, st = _fills_and_state(spark, source_dir, as_of)
-    return history.refill_status_history(history.refill_events(f, st), st, as_of)
+    hist = history.refill_status_history(history.refill_events(f, st), st, as_of)
+    return stored(hist, work_dir(spark, "history"), "refill_status_history")
 
 
 def refill_status_history_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +17,7 @@ from rxlens.operators.checks import checks_table
 from rxlens.operators.reshape import top_values
 from rxlens.plans import (cleaning, dims, export, fills, graph, history, models, quality, refills,
                           rebuild)
-from rxlens.session import checkpoint_dir, configure
+from rxlens.session import work_dir
 from rxlens.sources import loading
 from rxlens.sources.io import Sources
 from rxlens.streaming import streams
@@ -28,12 +27,6 @@ def _src(spark: SparkSession, source_dir: str) -> Sources:
     return Sources(spark, source_dir)
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's stored tables, inside the shared checkpoint folder."""
-    root = checkpoint_dir(spark) or checkpoint_dir(configure(spark))
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
-
-
 # Data checks
 
 def check_source_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,9 +45,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rxlen
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
     return configure(spark)
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's stored tables, inside the shared checkpoint folder."""
+    root = checkpoint_dir(spark) or checkpoint_dir(configure(spark))
+    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")

@@ -70,3 +70,15 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Name a result without storing it."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under ``folder`` and return a reader over it.
+
+    Used for results that several later steps read: they scan the stored
+    columns (with pruning and filter pushdown) instead of re-running the
+    joins, and the short lineage survives lost executors.
+    """
+    path = os.path.join(folder, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
