@@ -55,10 +55,33 @@ def top_values(df: DataFrame, column: str, max_records: int | None = None) -> Da
     order = [F.col("nbr_rows").desc(), F.col("value").asc_nulls_last()]
     if max_records is not None:
         counts = counts.orderBy(*order).limit(max_records)
-    ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+        ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    else:
+        ranked = global_rank(counts, order, "rank")
     return ranked.select(F.col("value").cast("string").alias("value"), "nbr_rows", "rank")
 
 
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Number rows 1..n in ``order`` without gathering them into one task.
+
+    The rows are range-partitioned by a global sort; each partition numbers
+    its rows, and a partition's offset is the number of rows in the partitions
+    before it (a per-partition count, one row per partition).
+    """
+    part_bits = 1 << 33  # monotonically_increasing_id puts the partition id above bit 33
+    # Checkpointed so that both uses below see the same partitioning of the sorted rows.
+    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()) \
+        .withColumn("_local", F.monotonically_increasing_id() - F.col("_pid").cast("long") * part_bits) \
+        .checkpoint()
+    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_offset", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
+    out = ordered.join(F.broadcast(offsets.select("_pid", F.coalesce("_offset", F.lit(0)).alias("_offset"))),
+                       "_pid")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int")).drop(
+        "_pid", "_local", "_offset")
+
+
 def histogram(df: DataFrame, column: str, lo: float, hi: float, n: int) -> DataFrame:
     """Equal-width buckets 1..n over [lo, hi), with 0 for values below and
     n + 1 for values at or above the range; empty buckets are listed."""

@@ -170,3 +170,14 @@ def test_unique_and_relationship_checks(spark):
 def test_drug_form_of_product_title(spark):
     assert _one(spark, drug_form_of(F.col("v")), "Carprofen 75 mg chewable tablets") == "TABLET"
     assert _one(spark, drug_form_of(F.col("v")), "Otic solution (2 x 15 ml)") == "SOLUTION"
+
+
+def test_global_rank_matches_sorting(spark):
+    from rxlens.operators.reshape import global_rank
+
+    rows = [(i % 97, f"v{i:04d}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "n int, value string").repartition(7)
+    ranked = global_rank(df, [F.col("n").desc(), F.col("value").asc()]).collect()
+    got = sorted((r["rank"], r["n"], r["value"]) for r in ranked)
+    want = [(i + 1, n, v) for i, (n, v) in enumerate(sorted(rows, key=lambda t: (-t[0], t[1])))]
+    assert got == want
