@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 from rxlens.functions.text import blank_to_null
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Smallest node id of each node's component.
 
     ``nodes`` has column ``node``; ``memberships`` has ``node`` and ``hub``
     (any key shared by the nodes it links).  Returns ``node``, ``component_id``.
+    Rounds continue until no label changes; each round lowers at least one
+    label, so the loop ends after at most the component diameter in rounds.
     """
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     members = memberships.select("node", "hub").distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         hub_min = members.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         pulled = members.join(hub_min, "hub").groupBy("node").agg(F.min("hub_label").alias("pulled"))
         new = labels.join(pulled, "node", "left").select(

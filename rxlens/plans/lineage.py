@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def renewal_lineage(prescriptions: DataFrame, max_rounds: int = 64) -> DataFrame:
+def renewal_lineage(prescriptions: DataFrame) -> DataFrame:
     p = prescriptions.select("tran_id", "rx_id", "last_tran_id")
     ids = p.select(F.col("tran_id").alias("_tid"))
     pointed = F.col("last_tran_id").isNotNull() & (F.col("last_tran_id") != 0)
@@ -38,12 +38,12 @@ def renewal_lineage(prescriptions: DataFrame, max_rounds: int = 64) -> DataFrame
         ).checkpoint()
         return nxt, nxt.filter("_done").count()
 
+    # Every round resolves at least one more walk that ends at a root, so a
+    # round that resolves nothing new leaves only walks caught in cycles.
     last = -1
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         state, resolved = resolved_count(state)
         state = state.drop("_done")
-        rounds += 1
         if resolved == last:
             break
         last = resolved
