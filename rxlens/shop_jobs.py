@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from rxlens.config import DEFAULT_AS_OF
 from rxlens.functions.text import three_part_phone
 from rxlens.plans import dims, fills, linkage, refills, shop
+from rxlens.session import work_dir
 from rxlens.sources.io import Sources
+from rxlens.streaming import streams
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -17,7 +19,9 @@ def _src(spark: SparkSession, source_dir: str) -> Sources:
 
 
 def shop_orders_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return shop.current_orders(_src(spark, source_dir).shop_orders)
+    """Stream the order versions into the current-orders table (merge by order
+    id, older versions never replace newer ones) and return the table."""
+    return streams.run_shop_orders_current(spark, source_dir, work_dir(spark, "shop_orders_current"))
 
 
 def shop_owners_job(spark: SparkSession, source_dir: str) -> DataFrame:
