@@ -11,21 +11,16 @@ from pyspark.sql import functions as F
 from rxlens.config import DEFAULT_AS_OF, DEFAULT_OFFICE, as_datetime, shift_months
 from rxlens.functions.dates import date_lit, ts_lit
 from rxlens.operators.rows import best_per_key
-from rxlens.plans.dims import dim_patient
+from rxlens.plans.dims import patient_states
 from rxlens.plans.fills import fill_fact
 from rxlens.sources.io import Sources
 
 
-def renewal_chains(src: Sources, office: int = DEFAULT_OFFICE) -> DataFrame:
-    """Link prescriptions of one pet and drug into renewal chains.
-
-    Members are the office's prescriptions not numbered 'otc...'; a chain is
-    ordered by creation time.  The window functions share one partitioning,
-    so the whole job costs a single shuffle on (patient_id, drug_id) plus the
-    lookup of explicit predecessor numbers.
-    """
-    p = src.prescription
-    members = p.filter((F.col("office_id") == office) & ~F.col("rx_id").startswith("otc")).select(
+def _chain_members(src: Sources, office: int) -> DataFrame:
+    """Chain members with their window attributes, kept when the chain has
+    several members or the prescription names a predecessor."""
+    members = src.prescription.filter(
+        (F.col("office_id") == office) & ~F.col("rx_id").startswith("otc")).select(
         "tran_id", "rx_id", "patient_id", "drug_id", "last_tran_id", "created_date", "start_date")
     w = Window.partitionBy("patient_id", "drug_id").orderBy("created_date", "tran_id")
     whole = Window.partitionBy("patient_id", "drug_id")
@@ -41,8 +36,28 @@ def renewal_chains(src: Sources, office: int = DEFAULT_OFFICE) -> DataFrame:
         F.lead("start_date").over(w).alias("next_rx_date"),
     )
     linked = F.col("last_tran_id").isNotNull() & (F.col("last_tran_id") != 0)
-    kept = chained.filter((F.col("nbr_renewals") > 1) | linked)
-    pointed = p.select(F.col("tran_id").alias("_t_id"), F.col("rx_id").alias("_t_rxno"))
+    return chained.filter((F.col("nbr_renewals") > 1) | linked).withColumn(
+        "prescription_renewal",
+        ((F.col("nbr_renewals") > 1) & (F.col("rx_renewal_sequence") != 1)) | linked)
+
+
+def renewal_links(src: Sources, office: int = DEFAULT_OFFICE) -> DataFrame:
+    """Per chained prescription number: its successor and whether it renews
+    another (the part of the chains the refill status reads)."""
+    return _chain_members(src, office).select(
+        F.col("rx_id").alias("rxno"), "next_rxno", "prescription_renewal")
+
+
+def renewal_chains(src: Sources, office: int = DEFAULT_OFFICE) -> DataFrame:
+    """Link prescriptions of one pet and drug into renewal chains.
+
+    Members are the office's prescriptions not numbered 'otc...'; a chain is
+    ordered by creation time.  The window functions share one partitioning,
+    so the whole job costs a single shuffle on (patient_id, drug_id) plus the
+    lookup of explicit predecessor numbers.
+    """
+    kept = _chain_members(src, office)
+    pointed = src.prescription.select(F.col("tran_id").alias("_t_id"), F.col("rx_id").alias("_t_rxno"))
     kept = kept.join(pointed, F.col("last_tran_id") == F.col("_t_id"), "left")
     return kept.select(
         F.col("rx_id").alias("rxno"), "tran_id", "patient_id", "drug_id", "last_tran_id",
@@ -52,8 +67,7 @@ def renewal_chains(src: Sources, office: int = DEFAULT_OFFICE) -> DataFrame:
         .alias("master_rxno"),
         "master_rx_start_date", "previous_rxno", "previous_rx_date", "next_rxno", "next_rx_date",
         (F.col("nbr_renewals") > 1).alias("product_renewal"),
-        (((F.col("nbr_renewals") > 1) & (F.col("rx_renewal_sequence") != 1)) | linked)
-        .alias("prescription_renewal"),
+        "prescription_renewal",
     )
 
 
@@ -94,10 +108,10 @@ def refill_state(src: Sources, as_of=DEFAULT_AS_OF, office: int = DEFAULT_OFFICE
         F.avg("no_of_refill").alias("_avg_refills"),
     )
 
-    pets = dim_patient(src, office).select(
+    pets = patient_states(src, office).select(
         F.col("patient_id").alias("_pet_id"), F.col("dod").alias("_dod"),
         F.col("active").alias("_pet_active"))
-    chains = renewal_chains(src, office).select(
+    chains = renewal_links(src, office).select(
         F.col("rxno").alias("_c_rxno"), F.col("next_rxno").alias("_next_rxno"),
         F.col("prescription_renewal").alias("_renewal"), F.lit(True).alias("_has_chain"))
 
