@@ -175,7 +175,7 @@ def renewal_lineage_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _segment_rows(spark: SparkSession, source_dir: str):
     src, f, st = _fills_and_state(spark, source_dir)
-    return src, segments.segment_rows(f, st, dims.dim_vet(src))
+    return src, segments.segment_rows(f, st, dims.dim_practice_map(src))
 
 
 def segment_drug_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def segment_practice_zip_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_patient_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src, f, st = _fills_and_state(spark, source_dir)
-    return segments.segment_patient(f, st, dims.dim_vet(src))
+    return segments.segment_patient(f, st, dims.dim_practice_map(src))
 
 
 # Reporting
@@ -209,7 +209,7 @@ def segment_patient_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def analyst_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src, f, st = _fills_and_state(spark, source_dir)
     return reporting.analyst_view(
-        f, dims.dim_drug(src), src.drug_master, dims.dim_vet(src), refills.renewal_chains(src),
+        f, dims.dim_drug(src), src.drug_master, dims.dim_practice_map(src), refills.renewal_chains(src),
         dims.dim_patient(src), src.patient_master, dims.dim_owner(src), st)
 
 
