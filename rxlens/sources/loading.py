@@ -141,3 +141,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def union_catalog_tables(spark: SparkSession, pattern: str, database: str | None = None,
+                         exclude: list[str] | None = None,
+                         source_column_name: str = "_source_relation") -> DataFrame:
+    """Union the catalog tables (in ``database``, default the current one)
+    whose names match a case-insensitive ``LIKE`` pattern, in name order,
+    aligning differing schemas."""
+    glob = pattern.lower().replace("%", "*").replace("_", "?")
+    skip = {e.lower() for e in (exclude or [])}
+    tables = sorted(t.name for t in spark.catalog.listTables(database)
+                    if fnmatch.fnmatchcase(t.name.lower(), glob) and t.name.lower() not in skip)
+    prefix = f"{database}." if database else ""
+    return union_relations([(t, spark.table(prefix + t)) for t in tables], source_column_name)
