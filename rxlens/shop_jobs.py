@@ -10,7 +10,7 @@ from rxlens.config import DEFAULT_AS_OF
 from rxlens.functions.text import three_part_phone
 from rxlens.plans import dims, fills, linkage, refills, shop
 from rxlens.session import work_dir
-from rxlens.sources.io import Sources
+from rxlens.sources.io import Sources, stored
 from rxlens.streaming import streams
 
 
@@ -124,10 +124,15 @@ def last_order_per_drug_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _owner_crosswalk(src: Sources) -> DataFrame:
+    """The owner match, with its two inputs stored once: the match reads each
+    of them in several blocked passes."""
+    folder = work_dir(src.spark, "owner_crosswalk")
     created = src.responsible_party_master.select(F.col("srno").alias("account_id"), "created_date")
-    return linkage.owner_crosswalk(shop.shop_owners(src.shop_orders),
-                                   shop.shop_owner_surnames(src.shop_orders),
-                                   dims.dim_owner(src), created)
+    shop_owners = stored(shop.shop_owners(src.shop_orders).join(
+        shop.shop_owner_surnames(src.shop_orders), "account_id", "left"), folder, "shop_owners")
+    owners = stored(dims.dim_owner(src).join(created, "account_id", "left"), folder, "owners")
+    return linkage.owner_crosswalk(shop_owners.drop("s_lastname"), shop_owners.select("account_id", "s_lastname"),
+                                   owners.drop("created_date"), owners.select("account_id", "created_date"))
 
 
 def owner_crosswalk_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,8 +155,10 @@ def doctor_crosswalk_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _patient_crosswalk(src: Sources) -> DataFrame:
-    return linkage.patient_crosswalk(shop.shop_patients(src.shop_orders), _owner_crosswalk(src),
-                                     dims.dim_patient(src))
+    folder = work_dir(src.spark, "patient_crosswalk")
+    owners = stored(_owner_crosswalk(src), folder, "owner_crosswalk")
+    return linkage.patient_crosswalk(stored(shop.shop_patients(src.shop_orders), folder, "shop_patients"),
+                                     owners, stored(dims.dim_patient(src), folder, "dim_patient"))
 
 
 def patient_crosswalk_job(spark: SparkSession, source_dir: str) -> DataFrame:
