@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlens.config import DEFAULT_AS_OF, DEFAULT_OFFICE, as_datetime, shift_months
 from rxlens.functions.dates import date_lit, ts_lit
 from rxlens.operators.rows import best_per_key
+from rxlens.operators.sequence import group_sequence
 from rxlens.plans.dims import patient_states
 from rxlens.plans.fills import fill_fact
 from rxlens.sources.io import Sources
@@ -22,18 +23,21 @@ def _chain_members(src: Sources, office: int) -> DataFrame:
     members = src.prescription.filter(
         (F.col("office_id") == office) & ~F.col("rx_id").startswith("otc")).select(
         "tran_id", "rx_id", "patient_id", "drug_id", "last_tran_id", "created_date", "start_date")
-    w = Window.partitionBy("patient_id", "drug_id").orderBy("created_date", "tran_id")
-    whole = Window.partitionBy("patient_id", "drug_id")
-    chained = members.select(
-        "*",
-        F.row_number().over(w).alias("rx_renewal_sequence"),
-        F.count(F.lit(1)).over(whole).alias("nbr_renewals"),
-        F.first("rx_id").over(w).alias("_first_rxno"),
-        F.first("created_date").over(w).alias("master_rx_start_date"),
-        F.lag("rx_id").over(w).alias("previous_rxno"),
-        F.lag("start_date").over(w).alias("previous_rx_date"),
-        F.lead("rx_id").over(w).alias("next_rxno"),
-        F.lead("start_date").over(w).alias("next_rx_date"),
+    # Positions and neighbours within each (pet, drug) chain, computed so that a
+    # pet and drug with a huge number of prescriptions is split across tasks.
+    seq = group_sequence(members, ["patient_id", "drug_id"],
+                         [F.col("created_date").asc(), F.col("tran_id").asc()],
+                         ["rx_id", "created_date", "start_date"])
+    chained = seq.select(
+        "tran_id", "rx_id", "patient_id", "drug_id", "last_tran_id", "created_date", "start_date",
+        F.col("_seq").alias("rx_renewal_sequence"),
+        F.col("_group_size").alias("nbr_renewals"),
+        F.col("_first_rx_id").alias("_first_rxno"),
+        F.col("_first_created_date").alias("master_rx_start_date"),
+        F.col("_prev_rx_id").alias("previous_rxno"),
+        F.col("_prev_start_date").alias("previous_rx_date"),
+        F.col("_next_rx_id").alias("next_rxno"),
+        F.col("_next_start_date").alias("next_rx_date"),
     )
     linked = F.col("last_tran_id").isNotNull() & (F.col("last_tran_id") != 0)
     return chained.filter((F.col("nbr_renewals") > 1) | linked).withColumn(

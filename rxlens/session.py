@@ -28,6 +28,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """The settings every job relies on, applied to whatever session runs it:
+    UTC session time (epoch seconds and time-zone conversions are defined in
+    UTC) and a checkpoint folder (the session's own when it names one)."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if not checkpoint_dir(spark):
+        configure(spark)
+    return spark
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by the session, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)

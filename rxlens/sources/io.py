@@ -25,7 +25,9 @@ class Sources:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str):
-        self.spark = spark
+        from rxlens.session import prepare
+
+        self.spark = prepare(spark)
         self.source_dir = source_dir
 
     def table(self, name: str) -> DataFrame:
