@@ -104,15 +104,17 @@ def drug_product_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # History, schedules and roll-ups
 
-def _fills_and_state(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF):
-    """The fill fact and the refill state, each computed once and checkpointed
-    to the shared checkpoint folder: every later step reads the stored rows
-    instead of re-running the joins, and a lost executor costs a re-read, not
-    a recomputation of the whole lineage."""
+def _fills_and_state(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, store_state: bool = True):
+    """The fill fact and the refill state, computed once and stored in the
+    shared checkpoint folder: later steps read the stored rows instead of
+    re-running the joins, and a lost executor costs a re-read, not a
+    recomputation of the whole lineage.  The state is stored only for jobs
+    that read it more than once."""
     src = _src(spark, source_dir)
     folder = work_dir(spark, "fills")
     f = stored(fills.fill_fact(src), folder, "fill_fact")
-    return src, f, stored(refills.refill_state(src, as_of, fills=f), folder, "refill_state")
+    st = refills.refill_state(src, as_of, fills=f)
+    return src, f, (stored(st, folder, "refill_state") if store_state else st)
 
 
 def refill_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,7 +176,7 @@ def renewal_lineage_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # Segments
 
 def _segment_rows(spark: SparkSession, source_dir: str):
-    src, f, st = _fills_and_state(spark, source_dir)
+    src, f, st = _fills_and_state(spark, source_dir, store_state=False)
     return src, segments.segment_rows(f, st, dims.dim_practice_map(src))
 
 
@@ -200,7 +202,7 @@ def segment_practice_zip_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_patient_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, f, st = _fills_and_state(spark, source_dir)
+    src, f, st = _fills_and_state(spark, source_dir, store_state=False)
     return segments.segment_patient(f, st, dims.dim_practice_map(src))
 
 
