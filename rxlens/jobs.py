@@ -118,7 +118,7 @@ def _fills_and_state(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def refill_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, f, st = _fills_and_state(spark, source_dir)
+    _, f, st = _fills_and_state(spark, source_dir, store_state=False)
     return history.refill_events(f, st)
 
 
@@ -141,27 +141,27 @@ def refill_status_weekly_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refill_schedule_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, f, st = _fills_and_state(spark, source_dir)
+    _, f, st = _fills_and_state(spark, source_dir, store_state=False)
     return schedule.refill_schedule(f, st).drop("start_date")
 
 
 def refill_plan_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, f, st = _fills_and_state(spark, source_dir)
+    _, f, st = _fills_and_state(spark, source_dir, store_state=False)
     return schedule.refill_plan(f, schedule.refill_schedule(f, st))
 
 
 def refill_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, _, st = _fills_and_state(spark, source_dir)
+    _, _, st = _fills_and_state(spark, source_dir, store_state=False)
     return schedule.refill_forecast(st)
 
 
 def refill_forecast_plan_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, f, st = _fills_and_state(spark, source_dir)
+    _, f, st = _fills_and_state(spark, source_dir, store_state=False)
     return schedule.refill_forecast_plan(f, schedule.refill_forecast(st))
 
 
 def fact_master_prescription_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, f, st = _fills_and_state(spark, source_dir)
+    src, f, st = _fills_and_state(spark, source_dir, store_state=False)
     return schedule.fact_master_prescription(f, st, refills.renewal_chains(src))
 
 
@@ -209,14 +209,14 @@ def segment_patient_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reporting
 
 def analyst_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    src, f, st = _fills_and_state(spark, source_dir)
+    src, f, st = _fills_and_state(spark, source_dir, store_state=False)
     return reporting.analyst_view(
         f, dims.dim_drug(src), src.drug_master, dims.dim_practice_map(src), refills.renewal_chains(src),
         dims.dim_patient(src), src.patient_master, dims.dim_owner(src), st)
 
 
 def fills_pivot_by_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, f, st = _fills_and_state(spark, source_dir)
+    _, f, st = _fills_and_state(spark, source_dir, store_state=False)
     return reporting.fills_pivot_by_status(f, st)
 
 
