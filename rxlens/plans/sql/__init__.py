@@ -22,4 +22,6 @@ def statement(name: str) -> str:
     """The SQL text of ``name`` with every ``{other}`` placeholder inlined."""
     with open(os.path.join(_DIR, f"{name}.sql")) as fh:
         text = "\n".join(line for line in fh.read().splitlines() if not line.startswith("--"))
-    return re.sub(r"\{(\w+)\}", lambda m: statement(m.group(1)), text)
+    known = set(names())
+    # Only names of other statements are placeholders; regex counts like \d{4} stay as written.
+    return re.sub(r"\{([a-z_]+)\}", lambda m: statement(m.group(1)) if m.group(1) in known else m.group(0), text)
