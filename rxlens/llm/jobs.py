@@ -10,7 +10,7 @@ import rxlens
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlens.llm import byte_bpe, languages, packing, quality_rules, quality_scores
+from rxlens.llm import byte_bpe, languages, near_duplicates, packing, quality_rules, quality_scores
 from rxlens.llm.samples import held_out
 from rxlens.session import prepare
 
@@ -66,3 +66,8 @@ def document_byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     and one of the bytes that they decode to, to compare with other runs."""
     return byte_bpe.encode_documents(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"), _digests,
                                      "n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"))

@@ -11,6 +11,7 @@ their place by their rank within their class.
 
 from __future__ import annotations
 
+import re
 import zlib
 from functools import lru_cache
 
@@ -28,17 +29,18 @@ UNIT = 16
 #: A cut piece is divided into blocks of these lengths and a rest.
 BLOCKS = (2048, 1024, 512, 256)
 _SEPARATOR = "\0"
+_STOP = re.compile(rb"([a-z])([.,])(?=\s)")
 
 
 class WordTokens:
     """Token ids of texts, word by word, as bytes of little-endian uint32.
 
-    The tokenizer must treat words between white space independently.  Words
-    seen before come from a table of at most ``most`` entries; the others of a
-    text are encoded together, with a separator between them.
+    The tokenizer must lower-case and must treat words between white space
+    independently.  Words seen before come from a table of at most ``most``
+    entries; new ones are encoded together, with a separator between them.
     """
 
-    def __init__(self, definition: str, most: int = 700_000):
+    def __init__(self, definition: str, most: int = 1_000_000):
         self.tokenizer, self.most, self.known = Tokenizer.from_str(definition), most, {}
         self.separator = self.tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
 
@@ -46,8 +48,6 @@ class WordTokens:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) + len(words) > self.most:
-            self.known.clear()
         plain = [w for w in words if b"\0" not in w]
         ids = self._ids(f" {_SEPARATOR} ".join(w.decode() for w in plain)) if len(self.separator) == 1 else np.empty(0, np.uint32)
         cuts = np.flatnonzero(ids == self.separator[0])
@@ -58,18 +58,21 @@ class WordTokens:
             if w not in self.known:
                 self.known[w] = self._ids(w.decode()).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        words = text.encode().split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            distinct = set(words)
-            if len(distinct) > self.most:
-                return self._ids(text).tobytes()
-            self._learn([w for w in distinct if w not in self.known])
-            if not distinct <= self.known.keys():
-                self._learn(list(distinct))
-            return b"".join(map(self.known.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text.  ASCII letters are lower-cased and a full stop
+        or comma after one is split off beforehand: the tokenizer does both
+        itself, and fewer different words remain."""
+        split = [_STOP.sub(rb"\1 \2", t.encode().lower()).split() for t in texts]
+        words = set().union(*split)
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > self.most:
+            self.known.clear()
+            new = words
+        if len(new) > self.most:
+            return [self._ids(t).tobytes() for t in texts] if len(texts) == 1 else [x for t in texts for x in self.encode([t])]
+        if new:
+            self._learn(list(new))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -94,8 +97,9 @@ def pieces(docs: DataFrame, definition: str, end: int, window: int, key: str = "
         tokens = word_tokens(shared.value)
         for b in batches:
             rows = []
-            for i, x in enumerate(b["text"]):
-                data = tokens.encode(x.as_py() or "") + tail
+            encoded = (d for i in range(0, b.num_rows, 256) for d in tokens.encode([t or "" for t in b["text"][i:i + 256].to_pylist()]))
+            for i, data in enumerate(encoded):
+                data += tail
                 n = len(data) // 4
                 for start in range(0, n, window):
                     piece = data[4 * start:4 * (start + window)]
