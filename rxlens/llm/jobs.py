@@ -10,9 +10,9 @@ import rxlens
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlens.llm import byte_bpe, languages, near_duplicates, packing, quality_rules, quality_scores
+from rxlens.llm import byte_bpe, languages, near_duplicates, packing, quality_rules, quality_scores, url_filters, warc
 from rxlens.llm.samples import held_out
-from rxlens.session import prepare
+from rxlens.session import prepare, work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,26 @@ def document_byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+#: Hosts and path prefixes whose pages are wanted or not.
+URL_RULES = [
+    ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"), ("net", "/fr/", "block"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filters.judge_urls(table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, equal ones once, and list the records read back."""
+    pages = table(spark, folder, "pages")
+    archive = work_dir(spark, "archive")
+    warc.write_warc(pages, archive, "2024-01-01T00:00:00Z")
+    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    return warc.resolve_revisits(warc.read_warc(spark, archive)).select(
+        number("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), number("refers_to").alias("refers_to"))
