@@ -10,7 +10,7 @@ import rxlens
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlens.llm import byte_bpe, languages, near_duplicates, packing, quality_rules, quality_scores, url_filters, warc
+from rxlens.llm import byte_bpe, html_text, languages, layouts, near_duplicates, packing, quality_rules, quality_scores, url_filters, warc
 from rxlens.llm.samples import held_out
 from rxlens.session import prepare, work_dir
 
@@ -94,3 +94,10 @@ def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
     number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
     return warc.resolve_revisits(warc.read_warc(spark, archive)).select(
         number("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), number("refers_to").alias("refers_to"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    model = html_text.fit_main_text(layouts.labelled_pages())
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages, model).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
