@@ -15,11 +15,18 @@ from rxlens.llm.samples import held_out
 from rxlens.session import prepare, work_dir
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table; Python workers look for this package where the calling
-    process found it, so an unpacked copy works as well as an installed one."""
+def ready(spark: SparkSession) -> SparkSession:
+    """The session with the settings that the operators need.
+
+    Python workers look for this package where the calling process found it,
+    so an unpacked copy works as well as an installed one.
+    """
     spark.sparkContext.environment.setdefault("PYTHONPATH", os.path.dirname(os.path.dirname(rxlens.__file__)))
-    return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
+    return prepare(spark)
+
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return ready(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
