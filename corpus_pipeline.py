@@ -17,6 +17,7 @@ from rxlens.sources.io import stored
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter or unlike every language of the corpus."""
+    jobs.ready(spark)
     model = languages.fit_languages(docs)
     return docs.where(~languages.identify(model)("text")["rejected"])
 
@@ -29,12 +30,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
+    jobs.ready(spark)
     copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into windows of 4096 tokens."""
+    jobs.ready(spark)
     return packing.pack(docs, jobs.vocabulary("word_bpe_49k.json").decode())
 
 
