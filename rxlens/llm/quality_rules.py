@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlens.llm.grams import SPACES, byte_grams, runs, slot_counts, word_hashes
-from rxlens.llm.samples import labelled_texts
+from rxlens.llm.samples import feature_rows, labelled_texts
 
 #: Characters that mark up tables, code and spam rather than prose.
 SYMBOLS = b"#*$%&|<>"
@@ -78,13 +78,15 @@ def _feature_column(column: str):
 def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float = 1e-4, steps: int = 250) -> tuple[np.ndarray, float]:
     """Weights and bias of an L2-regularised logistic regression over unit
     rows, by accelerated gradient steps."""
-    x1 = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    w = ahead = np.zeros(x1.shape[1], x.dtype)
+    w = ahead = np.zeros(x.shape[1], x.dtype)
+    b = ahead_b = 0.0
     for k in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x1 @ ahead, -30, 30)))
-        moved = ahead - 2 * (x1.T @ (p - y) / len(y) + l2 * ahead)
-        ahead, w = moved + k / (k + 3) * (moved - w), moved
-    return w[:-1], float(w[-1])
+        error = (1 / (1 + np.exp(-np.clip(x @ ahead + ahead_b, -30, 30))) - y) / len(y)
+        moved, moved_b = ahead - 2 * (error @ x + l2 * ahead), ahead_b - 2 * (float(error.sum()) + l2 * ahead_b)
+        on = k / (k + 3)
+        ahead, ahead_b = moved + on * (moved - w), moved_b + on * (moved_b - b)
+        w, b = moved, moved_b
+    return w, b
 
 
 def fit_platt(z: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -110,17 +112,18 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, label: str = "quality"
     good), and the fixed measures alone decide.
     """
     sample = labelled_texts(docs, labels, label, rows).select("key", "label", _feature_column("text").alias("x"))
-    got = sample.toArrow().sort_by("key")
-    y = got["label"].to_numpy().astype(np.float32)
+    got = sample.toArrow()
+    keys, y = got["key"].to_numpy(), got["label"].to_numpy().astype(np.float32)
     if len(set(y)) < 2:
         return QualityRules(np.zeros(2 << BITS, np.float32), 0.0, 0.0, 5.0 if y.sum() == len(y) else -5.0, **thresholds)
-    x = np.stack([np.frombuffer(v.as_py(), np.float16) for v in got["x"]]).astype(np.float32)
-    late = np.arange(len(y)) % 4 == 0
-    if len(set(y[late])) < 2 or len(set(y[~late])) < 2:
-        late[:] = True
-        early = late
-    else:
-        early = ~late
+    order = np.argsort(keys, kind="stable")
+    order = np.concatenate([order[i::4] for i in range(4)])  # the first quarter calibrates
+    x, y = feature_rows(got["x"], order), y[order]
+    del got
+    late = slice(0, -(-len(y) // 4))
+    early = slice(late.stop, None)
+    if len(set(y[late])) < 2 or len(set(y[early])) < 2:
+        late = early = slice(None)
     w, b = fit_logistic(x[early], y[early])
     slope, offset = fit_platt((x[late] @ w + b).astype(np.float64), y[late])
     return QualityRules(w, b, slope, offset, **thresholds)

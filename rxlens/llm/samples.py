@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +30,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int,
     )
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
     return texts.join(F.broadcast(chosen), "key")
+
+
+def feature_rows(column: pa.ChunkedArray, order: np.ndarray) -> np.ndarray:
+    """Rows of half-precision numbers, collected as binary, as one matrix in
+    the given order; no second copy of them is made."""
+    width = len(column[0].as_buffer()) // 2 if len(order) else 0
+    out = np.empty((len(order), width), np.float32)
+    for row, i in zip(out, order.tolist()):
+        row[:] = np.frombuffer(column[i].as_buffer(), np.float16)
+    return out
