@@ -61,12 +61,12 @@ def encode_documents(docs: DataFrame, ranks: bytes, result: Callable[[ByteBpe, l
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     key_type = rows.schema["key"].dataType.simpleString()
-    names = [f.split()[0] for f in schema.split(", ")]
+    fields = docs.sparkSession.createDataFrame([], schema).toArrow().schema
 
     def finish(bpe: ByteBpe, keys: pa.Array, ids: Iterator[list[int]]) -> pa.RecordBatch:
         made = [result(bpe, x) for x in ids]
-        columns = [list(c) for c in zip(*made)] or [[] for _ in names]
-        return pa.RecordBatch.from_arrays([keys, *map(pa.array, columns)], ["key", *names])
+        columns = [pa.array([row[i] for row in made], f.type) for i, f in enumerate(fields)]
+        return pa.RecordBatch.from_arrays([keys, *columns], ["key", *fields.names])
 
     def whole(batches):
         bpe = byte_bpe(shared.value)
