@@ -19,8 +19,10 @@ def ready(spark: SparkSession) -> SparkSession:
     """The session with the settings that the operators need.
 
     Python workers look for this package where the calling process found it,
-    so an unpacked copy works as well as an installed one.
+    so an unpacked copy works as well as an installed one.  Batches of 1000
+    rows bound what a worker holds when texts are long.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     spark.sparkContext.environment.setdefault("PYTHONPATH", os.path.dirname(os.path.dirname(rxlens.__file__)))
     return prepare(spark)
 
