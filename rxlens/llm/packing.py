@@ -40,7 +40,7 @@ class WordTokens:
     entries; new ones are encoded together, with a separator between them.
     """
 
-    def __init__(self, definition: str, most: int = 800_000):
+    def __init__(self, definition: str, most: int = 300_000):
         self.tokenizer, self.most, self.known = Tokenizer.from_str(definition), most, {}
         self.separator = self.tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
 
