@@ -77,6 +77,18 @@ def strip_chars(c: str | Column, chars: str) -> Column:
     return F.translate(col_(c), chars, "")
 
 
+def product_key(name: Column, drop: tuple[str, ...], suffix: bool = True) -> Column:
+    """Key to compare product names by: one final ``s`` is removed, then each
+    word of ``drop``, then spaces and , - ( ) / %.  Without ``suffix`` a
+    bracketed part that ends the name is removed first."""
+    if not suffix:
+        name = F.regexp_replace(name, r"\(.*\)$", "")
+    key = F.when(name.endswith("s"), F.left(name, F.length(name) - 1)).otherwise(name)
+    for word in drop:
+        key = F.replace(key, F.lit(word), F.lit(""))
+    return strip_chars(key, ",-()/ %")
+
+
 def pharmacy_key(*parts: str | Column) -> Column:
     """Lower-case key without spaces and punctuation; NULL when a part is NULL."""
     return F.lower(strip_chars(F.concat(*[col_(p) for p in parts]), PHARMACY_KEY_DROP))

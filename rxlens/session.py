@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -14,7 +15,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
     UTC session time, adaptive execution (partition coalescing and skew-join
     splitting) and a checkpoint folder: the cluster's ``spark.checkpoint.dir``
-    when it names one, else a fresh local folder (local runs and tests only).
+    when it names one, else a fresh local folder.  A cluster without the
+    setting gets an error, as its executors share no local folder.
     """
     conf = spark.conf
     conf.set("spark.sql.session.timeZone", "UTC")
@@ -22,9 +24,9 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     if not checkpoint_dir(spark):
-        folder = tempfile.mkdtemp(prefix="rxlens-ckpt-")
-        conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rxlens-ckpt-"))
     return spark
 
 
@@ -46,7 +48,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if value and spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
-    return value or None
+    return value or spark.sparkContext.getCheckpointDir()
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rxlens") -> SparkSession:

@@ -19,12 +19,16 @@ from rxlens.sources.schemas import BILL_HEADER, SHOP_ORDERS
 
 
 def _stream(spark: SparkSession, source_dir: str, name: str, schema, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of one table: ``<name>.parquet`` files, or a
-    ``<name>`` folder of part files, under ``source_dir``."""
-    folder = os.path.join(source_dir, name)
+    """Stream the Parquet files of one table: the file ``<name>.parquet``, or
+    the part files in a folder of that name or of ``<name>``."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(folder):
-        return reader.parquet(folder)
+    path = os.path.join(source_dir, f"{name}.parquet")
+    try:
+        files = spark.read.schema(schema).parquet(path).inputFiles()
+    except AnalysisException:
+        return reader.parquet(os.path.join(source_dir, name))
+    if any(os.path.basename(f) != f"{name}.parquet" for f in files):
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 

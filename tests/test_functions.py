@@ -181,3 +181,12 @@ def test_global_rank_matches_sorting(spark):
     got = sorted((r["rank"], r["n"], r["value"]) for r in ranked)
     want = [(i + 1, n, v) for i, (n, v) in enumerate(sorted(rows, key=lambda t: (-t[0], t[1])))]
     assert got == want
+
+
+def test_product_keys_drop_a_plural_before_a_bracket(spark):
+    from rxlens.functions.text import product_key
+
+    row = spark.createDataFrame([("ear drops(10ml)", "oral gels")], "a string, b string").select(
+        product_key(F.col("a"), ("oral",)).alias("whole"), product_key(F.col("a"), ("oral",), suffix=False).alias("bare"),
+        product_key(F.col("b"), ("oral",)).alias("plural")).first()
+    assert tuple(row) == ("eardrops10ml", "eardrop", "gel")

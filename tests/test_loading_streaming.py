@@ -101,3 +101,12 @@ def test_current_orders_merge_is_idempotent(spark, sf001, tmp_path):
     table.merge(halves[0], "order_id", "_sdc_batched_at", 2)
     cols = ["order_id", "status", "_sdc_batched_at"]
     assert _rows(table.read().select(*cols)) == _rows(current_orders(orders).select(*cols))
+
+
+def test_stream_reads_a_folder_of_part_files(spark, sf001, tmp_path):
+    from rxlens.streaming.streams import run_fill_stream_daily_totals
+
+    bills = spark.read.parquet(os.path.join(sf001, "bill_header.parquet"))
+    bills.repartition(3).write.parquet(str(tmp_path / "in" / "bill_header.parquet"))
+    rows = lambda source, out: sorted(map(tuple, run_fill_stream_daily_totals(spark, source, str(tmp_path / out)).collect()), key=str)
+    assert rows(str(tmp_path / "in"), "folder") == rows(sf001, "file") != []
