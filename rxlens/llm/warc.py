@@ -198,7 +198,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give revisits the payload size and digest of the response they name."""
-    responses = records.where("type = 'response'").groupBy(F.col("id").alias("refers_to")).agg(F.max("payload_bytes").alias("b"), F.max("payload_digest").alias("d"))
-    return records.join(responses, "refers_to", "left").withColumns({
-        "payload_bytes": F.when(F.col("type") == "revisit", F.col("b")).otherwise(F.col("payload_bytes")),
-        "payload_digest": F.when(F.col("type") == "revisit", F.col("d")).otherwise(F.col("payload_digest"))}).drop("b", "d")
+    responses = records.where("type = 'response'").groupBy(F.col("id").alias("refers_to")).agg(
+        F.max("payload_bytes").alias("payload_bytes"), F.max("payload_digest").alias("payload_digest"))
+    again = F.col("type").eqNullSafe("revisit")
+    revisits = records.where(again).drop("payload_bytes", "payload_digest").join(responses, "refers_to", "left")
+    return records.where(~again).unionByName(revisits.select(records.columns))
