@@ -203,13 +203,18 @@ def _key(*parts: Column) -> Column:
         F.lower(strip_chars(F.concat(*parts), SHOP_KEY_DROP)))
 
 
-def shop_patients(orders: DataFrame) -> DataFrame:
-    """Each named pet from its latest order, with birth date, sex, species
-    and match keys."""
+def _named_pets(orders: DataFrame) -> DataFrame:
+    """The latest order of each named pet, with its account and pet id."""
     o = current_orders(orders).filter(~is_blank(F.col("pet_data__name")))
     o = o.withColumn("account_id", shop_account_id()).withColumn(
         "patient_id", F.concat_ws(":", "account_id", F.coalesce("pet_id", F.lit(""))))
-    o = _latest(o, "patient_id")
+    return _latest(o, "patient_id")
+
+
+def shop_patients(orders: DataFrame) -> DataFrame:
+    """Each named pet from its latest order, with birth date, sex, species
+    and match keys."""
+    o = _named_pets(orders)
     last_word = F.split_part(F.col("lastname"), F.lit(" "), F.lit(-1))
     first_name = F.split_part(F.col("pet_data__name"), F.lit(" "), F.lit(1))
     code = species_code(F.col("pet_data__species"))
@@ -227,6 +232,28 @@ def shop_patients(orders: DataFrame) -> DataFrame:
     )
 
 
+def shop_patient_name_variants(orders: DataFrame) -> DataFrame:
+    """More match keys of each named pet, for owners known by another name:
+    either part of a hyphenated surname, the last word of a surname up to its
+    hyphen, or the start of the email address, each with the pet's first name.
+
+    Also the time of the latest order.  Pets without a surname have no keys.
+    """
+    o = _named_pets(orders)
+    part = lambda text, n, by="-": F.split_part(text, F.lit(by), F.lit(n))
+    surname = F.col("lastname")
+    first_name = part(F.col("pet_data__name"), 1, " ")
+    named = lambda text: F.when(~is_blank(surname), _key(text, first_name))
+    second = part(surname, 2)
+    return o.select(
+        "patient_id", epoch_text_to_ts(F.col("timestamp")).alias("last_order"),
+        named(part(surname, 1)).alias("key_surname_start"),
+        named(F.when(is_blank(second), part(surname, 1)).otherwise(second)).alias("key_surname_end"),
+        named(part(part(F.col("email"), 1, "@"), 1, ".")).alias("key_email"),
+        named(part(part(surname, -1, " "), 1)).alias("key_last_word"),
+    )
+
+
 def shop_segment_owner(orders: DataFrame) -> DataFrame:
     """First and last order and order count per account (guests share '0')."""
     o = current_orders(orders).withColumn(

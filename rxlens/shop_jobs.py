@@ -158,7 +158,9 @@ def _patient_crosswalk(src: Sources) -> DataFrame:
     folder = work_dir(src.spark, "patient_crosswalk")
     owners = stored(_owner_crosswalk(src), folder, "owner_crosswalk")
     return linkage.patient_crosswalk(stored(shop.shop_patients(src.shop_orders), folder, "shop_patients"),
-                                     owners, stored(dims.dim_patient(src), folder, "dim_patient"))
+                                     owners, stored(dims.dim_patient(src), folder, "dim_patient"),
+                                     stored(shop.shop_patient_name_variants(src.shop_orders), folder, "name_variants"),
+                                     dims.pet_address_keys(src))
 
 
 def patient_crosswalk_job(spark: SparkSession, source_dir: str) -> DataFrame:
