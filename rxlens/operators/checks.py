@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlens.functions.text import col_
+from rxlens.operators.sequence import group_sequence
 
 
 @dataclass
@@ -130,12 +131,19 @@ def check_mutually_exclusive_ranges(name: str, df: DataFrame, lower: str, upper:
     bound compares wrongly with the next row's lower bound: ``allowed`` needs
     upper <= next lower, ``not_allowed`` upper = next lower, ``required``
     upper < next lower.
+
+    With ``order_tiebreak``, which must make the order total, a partition that
+    holds a large share of the rows is split between tasks.
     """
     if gaps not in ("allowed", "not_allowed", "required"):
         raise ValueError("gaps must be allowed, not_allowed or required")
     order = [F.col(lower)] + [F.col(c) for c in (order_tiebreak or [])]
-    w = Window.partitionBy(*(partition_by or [])).orderBy(*order)
-    nxt = F.lead(lower).over(w)
+    if partition_by and order_tiebreak:
+        nxt = F.col(f"_next_{lower}")
+        ranges = group_sequence(df, partition_by, order, [lower])
+    else:
+        nxt = F.lead(lower).over(Window.partitionBy(*(partition_by or [])).orderBy(*order))
+        ranges = df
     u, lo = F.col(upper), F.col(lower)
     if gaps == "allowed":
         ok_next = u <= F.col("_next_lower")
@@ -143,13 +151,21 @@ def check_mutually_exclusive_ranges(name: str, df: DataFrame, lower: str, upper:
         ok_next = u == F.col("_next_lower")
     else:
         ok_next = u < F.col("_next_lower")
-    df = df.withColumn("_next_lower", nxt)
+    ranges = ranges.select(*df.columns, nxt.alias("_next_lower"))
     bad_cond = (lo.isNull() | u.isNull() | (lo >= u)
                 | (F.col("_next_lower").isNotNull() & ~F.coalesce(ok_next, F.lit(False))))
-    bad = df.filter(bad_cond)
+    bad = ranges.filter(bad_cond)
     return Check(name, _count(bad), bad)
 
 
+def write_offending(checks: list[Check], folder: str) -> None:
+    """Store the offending rows of each check that has them as the Parquet
+    table ``<folder>/<check name>``."""
+    for c in checks:
+        if c.offending is not None:
+            c.offending.write.parquet(f"{folder}/{c.name}")
+
+
 def checks_table(checks: list[Check]) -> DataFrame:
     """One row per check: ``check_name``, ``failures``."""
     out = checks[0].row()
@@ -162,4 +178,4 @@ __all__ = ["Check", "check_at_least_one", "check_not_constant", "check_expressio
            "check_not_null_where", "check_unique_where", "check_unique_combination",
            "check_relationships_where", "check_equal_rowcount", "check_equality",
            "check_cardinality_equality", "check_recency", "check_mutually_exclusive_ranges",
-           "checks_table", "col_"]
+           "checks_table", "write_offending", "col_"]

@@ -94,35 +94,29 @@ def _boundary_fixes(edges, keys: list[str], carry: list[str]) -> list[tuple]:
         return tuple(row[k] for k in keys)
 
     fixes: dict[tuple, dict] = {}
-    for i, r in enumerate(parts):
-        head, tail = r["head"], r["tail"]
-        g = key_of(head)
-        j = i - 1
-        if j >= 0 and key_of(parts[j]["tail"]) == g:
-            fix = fixes.setdefault((pids[i], g), {})
-            fix["prev"] = tuple(parts[j]["tail"][c] for c in carry)
+    # Rows of the group at hand in the partitions passed so far, and its first row.
+    before, first = 0, None
+    for i in range(1, len(parts)):
+        last, g = parts[i - 1]["tail"], key_of(parts[i]["head"])
+        if key_of(parts[i - 1]["head"]) != key_of(last):
             before = 0
-            first = None
-            while j >= 0 and key_of(parts[j]["tail"]) == g:
-                before += parts[j]["tail"]["_lcnt"]
-                first = tuple(parts[j]["tail"][f"_lfirst_{c}"] for c in carry)
-                if key_of(parts[j]["head"]) != g:
-                    break
-                j -= 1
-            fix["before"] = before
-            fix["first"] = first
-        g = key_of(tail)
-        j = i + 1
-        if j < len(parts) and key_of(parts[j]["head"]) == g:
-            fix = fixes.setdefault((pids[i], g), {})
-            fix["next"] = tuple(parts[j]["head"][c] for c in carry)
+        if before == 0:
+            first = tuple(last[f"_lfirst_{c}"] for c in carry)
+        before += last["_lcnt"]
+        if key_of(last) == g:
+            fixes.setdefault((pids[i], g), {}).update(prev=tuple(last[c] for c in carry), before=before, first=first)
+        else:
+            before = 0
+    after = 0
+    for i in range(len(parts) - 2, -1, -1):
+        following, g = parts[i + 1]["head"], key_of(parts[i]["tail"])
+        if key_of(parts[i + 1]["tail"]) != key_of(following):
+            after = 0
+        after += following["_lcnt"]
+        if key_of(following) == g:
+            fixes.setdefault((pids[i], g), {}).update(next=tuple(following[c] for c in carry), after=after)
+        else:
             after = 0
-            while j < len(parts) and key_of(parts[j]["head"]) == g:
-                after += parts[j]["head"]["_lcnt"]
-                if key_of(parts[j]["tail"]) != g:
-                    break
-                j += 1
-            fix["after"] = after
     rows = []
     none = tuple(None for _ in carry)
     for (pid, g), fix in fixes.items():

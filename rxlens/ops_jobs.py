@@ -13,13 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlens.config import DEFAULT_AS_OF
-from rxlens.operators.checks import checks_table
+from rxlens.operators.checks import Check, checks_table, write_offending
 from rxlens.operators.reshape import top_values
 from rxlens.plans import (cleaning, dims, export, fills, graph, history, models, quality, refills,
                           rebuild)
 from rxlens.session import work_dir
 from rxlens.sources import loading
-from rxlens.sources.io import Sources
+from rxlens.sources.io import Sources, stored
 from rxlens.streaming import streams
 
 
@@ -29,16 +29,23 @@ def _src(spark: SparkSession, source_dir: str) -> Sources:
 
 # Data checks
 
+def _checked(spark: SparkSession, name: str, checks: list[Check]) -> DataFrame:
+    """Failures per check; the offending rows are stored under ``name-*`` in
+    the session's checkpoint folder, a table for each check."""
+    write_offending(checks, work_dir(spark, name))
+    return checks_table(checks)
+
+
 def check_source_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks_table(quality.source_key_checks(_src(spark, source_dir)))
+    return _checked(spark, "check_source_keys", quality.source_key_checks(_src(spark, source_dir)))
 
 
 def check_relationships_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks_table(quality.relationship_checks(_src(spark, source_dir)))
+    return _checked(spark, "check_relationships", quality.relationship_checks(_src(spark, source_dir)))
 
 
 def check_renewal_overlaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks_table([quality.renewal_overlap_check(_src(spark, source_dir))])
+    return _checked(spark, "check_renewal_overlaps", [quality.renewal_overlap_check(_src(spark, source_dir))])
 
 
 def check_recency_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,9 +54,12 @@ def check_recency_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_table_equality_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    f = fills.fill_fact(src)
+    folder = work_dir(spark, "check_table_equality")
+    f = stored(fills.fill_fact(src), folder, "fills")
     st = refills.refill_state(src, DEFAULT_AS_OF, fills=f)
-    return checks_table(quality.table_equality_checks(f, st, history.refill_events(f, st)))
+    status = stored(refills.refill_status(st), folder, "refill_status")
+    measures = stored(refills.refill_measures(st), folder, "refill_measures")
+    return checks_table(quality.table_equality_checks(f, status, measures, history.refill_events(f, st)))
 
 
 def check_column_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ def relationship_checks(src: Sources) -> list[q.Check]:
 
 
 def renewal_overlap_check(src: Sources, office: int = DEFAULT_OFFICE) -> q.Check:
-    p = src.prescription.filter(F.col("office_id") == office)
+    p = src.prescription.filter(F.col("office_id") == office).select(
+        "tran_id", "patient_id", "drug_id", "start_date", "rx_expire_date")
     return q.check_mutually_exclusive_ranges(
         "renewal_overlaps", p, "start_date", "rx_expire_date", ["patient_id", "drug_id"], "allowed",
         order_tiebreak=["tran_id"])
@@ -59,10 +60,10 @@ def recency_checks(src: Sources, as_of=DEFAULT_AS_OF) -> list[q.Check]:
     ]
 
 
-def table_equality_checks(fills: DataFrame, state: DataFrame, events: DataFrame) -> list[q.Check]:
+def table_equality_checks(fills: DataFrame, state: DataFrame, measures: DataFrame, events: DataFrame) -> list[q.Check]:
     rx_fills = fills.filter(F.col("transaction_type") == "Prescription")
     return [
-        q.check_equal_rowcount("rowcount_status_measures", state.select("rxno"), state.select("rxno")),
+        q.check_equal_rowcount("rowcount_status_measures", state, measures),
         q.check_equality("equality_status_rxno", state.select("rxno"), rx_fills.select("rxno")),
         q.check_cardinality_equality("cardinality_fact_events", rx_fills, "rxno", events, "rxno"),
     ]

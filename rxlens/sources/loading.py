@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import fnmatch
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rxlens.functions.dates import ts_lit
 from rxlens.operators.reshape import union_relations
+from rxlens.session import work_dir
 from rxlens.sources.io import load_source
 from rxlens.sources.schemas import SOURCE_PROMISES, SOURCE_SCHEMAS
 
@@ -60,11 +62,13 @@ def load_sources(spark: SparkSession, source_dir: str, out_dir: str,
     return out
 
 
-def matching_tables(source_dir: str, pattern: str) -> list[str]:
+def matching_tables(spark: SparkSession, source_dir: str, pattern: str) -> list[str]:
     """Names of the Parquet tables in a folder matching a case-insensitive
     ``LIKE`` pattern (``%`` any text, ``_`` one character), in name order."""
     glob = pattern.lower().replace("%", "*").replace("_", "?")
-    names = [f[: -len(".parquet")] for f in os.listdir(source_dir) if f.endswith(".parquet")]
+    # Spark lists the files, wherever they are stored; the schema keeps it from opening them.
+    files = spark.read.schema("a int").parquet(os.path.join(source_dir, "*.parquet")).inputFiles()
+    names = {re.search(r"/([^/]+)\.parquet(?:/|$)", f)[1] for f in files}
     return sorted(n for n in names if fnmatch.fnmatchcase(n.lower(), glob))
 
 
@@ -72,7 +76,7 @@ def union_matching_tables(spark: SparkSession, source_dir: str, pattern: str = "
                           source_column_name: str = "_source_relation") -> DataFrame:
     """Union every table whose name matches ``pattern`` into one table with a
     source column, aligning differing schemas."""
-    names = matching_tables(source_dir, pattern)
+    names = matching_tables(spark, source_dir, pattern)
     dfs = []
     for n in names:
         if n in SOURCE_SCHEMAS:
@@ -91,8 +95,8 @@ def insert_by_period(source: DataFrame, target_path: str, ts_col: str, start: dt
     Period i holds rows with ``begin + i*p < ts <= begin + (i+1)*p`` and
     ``ts < stop``, where ``begin`` is the target's greatest ``ts_col`` (or
     ``start`` for an empty target).  Each period is one atomic append, so a
-    run stopped between periods resumes without loading a row twice.  Empty
-    periods are found with one grouped count and skipped.  ``transform`` runs
+    run stopped between periods resumes without loading a row twice.  The source
+    is scanned once, and empty periods are skipped.  ``transform`` runs
     after the period filter, so aggregates stay per period.  Returns the
     number of rows appended; ``log`` receives ``(period_start, rows)``.
     """
@@ -110,21 +114,20 @@ def insert_by_period(source: DataFrame, target_path: str, ts_col: str, start: dt
     # Period index of each row: ceil((ts - begin) / p) - 1, computed in whole microseconds.
     micros = (F.unix_micros(ts.cast("timestamp")) - F.lit(_unix_micros(begin)))
     idx = (F.ceil(micros / F.lit(step * 1_000_000)) - 1).cast("long")
-    counts = window.groupBy(idx.alias("i")).count().orderBy("i").collect()
+    # One scan of the source: the rows wait in a folder for each period.
+    staged = os.path.join(work_dir(spark, "periods"), "rows")
+    window.withColumn("_period", idx).hint("rebalance", "_period").write.partitionBy("_period").parquet(staged)
+    counts = spark.read.parquet(staged).groupBy("_period").count().orderBy("_period").collect() if _exists(spark, staged) else []
     total = 0
-    for done, row in enumerate(counts):
-        if max_periods is not None and done >= max_periods:
-            break
-        i = row["i"]
-        lo = begin + i * period
-        hi = min(begin + (i + 1) * period, stop)
-        batch = source.filter((ts > ts_lit(lo)) & (ts <= ts_lit(hi)) & (ts < ts_lit(stop)))
+    for row in counts[:max_periods]:
+        i = row["_period"]
+        batch = spark.read.schema(source.schema).parquet(f"{staged}/_period={i}")
         if transform is not None:
             batch = transform(batch)
         batch.write.mode("append").parquet(target_path)
         total += row["count"]
         if log is not None:
-            log.append((lo, row["count"]))
+            log.append((begin + i * period, row["count"]))
     return total
 
 

@@ -1,14 +1,14 @@
 """Structured Streaming jobs over arriving source files.
 
 Progress lives in a checkpoint folder, so a restarted query neither loses
-nor re-counts input.  Sinks are written from ``foreachBatch`` as idempotent
-replacements keyed on the batch id: replaying a batch after a failure writes
-the same result again.
+nor re-counts input.  Sinks are written from ``foreachBatch`` to keyed tables,
+where a batch that is replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from rxlens.operators.rows import best_per_key
 from rxlens.sources.schemas import BILL_HEADER, SHOP_ORDERS
 
 
-def _stream(spark: SparkSession, source_dir: str, name: str, schema, max_files: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, source_dir: str, name: str, schema, max_files: int = 1000) -> DataFrame:
     """Stream the Parquet files of one table: the file ``<name>.parquet``, or
     the part files in a folder of that name or of ``<name>``."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
@@ -48,66 +48,73 @@ def run_fill_stream_daily_totals(spark: SparkSession, source_dir: str, out_dir:
     watermark, so a row arriving long after its date is still counted.  Each
     micro-batch replaces the totals table with the updated full result.
     """
-    target = os.path.join(out_dir, "daily_fill_totals")
+    totals = KeyedTable(spark, os.path.join(out_dir, "daily_fill_totals"), ["dispense_date", "drug_id"])
     ckpt = os.path.join(out_dir, "_checkpoints", "daily_fill_totals")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        totals.replace(batch)
 
     q = (daily_fill_totals(_stream(spark, source_dir, "bill_header", BILL_HEADER))
          .writeStream.outputMode("complete").option("checkpointLocation", ckpt)
          .foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(target)
+    return totals.read()
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, version: str) -> DataFrame:
-    """Upsert ``batch`` into ``current`` keeping, per key, the row with the
-    greatest ``version``; an older version never replaces a newer one and
-    applying a batch twice changes nothing."""
-    both = batch if current is None else current.unionByName(batch)
-    return best_per_key(both, [key], [F.col(version).desc_nulls_last()])
+class KeyedTable:
+    """A stored table with one row per key: the one with the greatest ``version``.
 
-
-class SnapshotTable:
-    """A keyed table stored as immutable snapshots ``<root>/snapshot=<n>``.
-
-    Each merge writes the next snapshot; readers take the highest one.  A
-    merge that dies mid-write leaves the previous snapshot intact.
+    Each merge stores only the rows it brings, in a folder of their own, and
+    then enters that folder in the table's list.  A write that did not finish
+    is not in the list and is never read.  Readers pick the latest version of
+    each key; after ``fold`` merges the rows are folded into one folder.
+    Merging a batch twice changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], version: str | None = None, fold: int = 16):
+        self.spark, self.root, self.keys, self.version, self.fold = spark, root, keys, version, fold
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return best_per_key(rows, self.keys, [F.col(self.version).desc_nulls_last()]) if self.version else rows
 
-    def latest_id(self) -> int | None:
+    def _entries(self) -> list:
+        """The list's entries since the last one that holds the whole table."""
         try:
-            row = self.spark.read.parquet(self.root).agg(F.max("snapshot")).first()
+            entries = self.spark.read.schema("n long, folder string, whole boolean").parquet(os.path.join(self.root, "list")).orderBy("n").collect()
         except AnalysisException:
-            return None
-        return None if row is None else row[0]
+            return []
+        return entries[max((i for i, e in enumerate(entries) if e["whole"]), default=0):]
+
+    def _add(self, rows: DataFrame, entries: list, whole: bool) -> None:
+        folder = uuid.uuid4().hex
+        rows.write.parquet(os.path.join(self.root, "rows", folder))
+        entry = (entries[-1]["n"] + 1 if entries else 0, folder, whole)
+        self.spark.createDataFrame([entry], "n long, folder string, whole boolean").coalesce(1).write.mode("append").parquet(os.path.join(self.root, "list"))
 
     def read(self) -> DataFrame | None:
-        n = self.latest_id()
-        if n is None:
+        """The table, or None before its first rows."""
+        entries = self._entries()
+        if not entries:
             return None
-        return self.spark.read.parquet(os.path.join(self.root, f"snapshot={n}"))
+        rows = self.spark.read.parquet(*[os.path.join(self.root, "rows", e["folder"]) for e in entries])
+        return self._latest(rows) if len(entries) > 1 else rows
+
+    def merge(self, batch: DataFrame) -> None:
+        entries = self._entries()
+        whole = len(entries) >= self.fold
+        self._add(self._latest(self.read().unionByName(batch) if whole else batch), entries, whole)
 
-    def merge(self, batch: DataFrame, key: str, version: str, batch_id: int) -> None:
-        current = self.read()
-        n = self.latest_id()
-        nxt = batch_id if n is None else max(n + 1, batch_id)
-        merged = merge_latest(current, batch, key, version)
-        merged.write.mode("overwrite").parquet(os.path.join(self.root, f"snapshot={nxt}"))
+    def replace(self, rows: DataFrame) -> None:
+        self._add(rows, self._entries(), True)
 
 
 def run_shop_orders_current(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Merge arriving order versions into the current-orders table by order id."""
-    table = SnapshotTable(spark, os.path.join(out_dir, "shop_orders_current"))
+    table = KeyedTable(spark, os.path.join(out_dir, "shop_orders_current"), ["order_id"], "_sdc_batched_at")
     ckpt = os.path.join(out_dir, "_checkpoints", "shop_orders_current")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, "order_id", "_sdc_batched_at", batch_id)
+        table.merge(batch)
 
     q = (_stream(spark, source_dir, "shop_orders", SHOP_ORDERS).writeStream
          .option("checkpointLocation", ckpt).foreachBatch(sink).trigger(availableNow=True).start())
@@ -118,17 +125,15 @@ def run_shop_orders_current(spark: SparkSession, source_dir: str, out_dir: str)
 def run_order_status_stream(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Keep each order's latest version as state and publish how many orders
     currently sit in each status after every batch."""
-    table = SnapshotTable(spark, os.path.join(out_dir, "order_state"))
-    counts_path = os.path.join(out_dir, "order_status_counts")
+    table = KeyedTable(spark, os.path.join(out_dir, "order_state"), ["order_id"], "_sdc_batched_at")
+    counts = KeyedTable(spark, os.path.join(out_dir, "order_status_counts"), ["status"])
     ckpt = os.path.join(out_dir, "_checkpoints", "order_status")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select("order_id", "status", "_sdc_batched_at"), "order_id", "_sdc_batched_at",
-                    batch_id)
-        table.read().groupBy("status").agg(F.count(F.lit(1)).alias("nbr_orders")) \
-            .write.mode("overwrite").parquet(counts_path)
+        table.merge(batch.select("order_id", "status", "_sdc_batched_at"))
+        counts.replace(table.read().groupBy("status").agg(F.count(F.lit(1)).alias("nbr_orders")))
 
     q = (_stream(spark, source_dir, "shop_orders", SHOP_ORDERS).writeStream
          .option("checkpointLocation", ckpt).foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(counts_path)
+    return counts.read()

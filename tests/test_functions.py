@@ -190,3 +190,15 @@ def test_product_keys_drop_a_plural_before_a_bracket(spark):
         product_key(F.col("a"), ("oral",)).alias("whole"), product_key(F.col("a"), ("oral",), suffix=False).alias("bare"),
         product_key(F.col("b"), ("oral",)).alias("plural")).first()
     assert tuple(row) == ("eardrops10ml", "eardrop", "gel")
+
+
+def test_overlaps_in_one_group_split_between_tasks(spark):
+    rows = [(1, i, i, i + (2 if i % 10 == 0 else 1)) for i in range(200)] + [(2, 1000, 5, 4)]
+    df = spark.createDataFrame(rows, "pet int, id int, lo int, hi int")
+    check = q.check_mutually_exclusive_ranges("r", df, "lo", "hi", ["pet"], order_tiebreak=["id"])
+    assert _failures(check) == 21
+    assert {r["id"] for r in check.offending.collect()} == {*range(0, 200, 10), 1000}
+
+
+def test_results_of_unequal_size_fail_the_row_count(spark):
+    assert _failures(q.check_equal_rowcount("r", spark.range(5), spark.range(3))) == 2

@@ -94,15 +94,25 @@ def test_order_status_stream_counts_current_versions(spark, sf001, tmp_path):
 
 def test_current_orders_merge_is_idempotent(spark, sf001, tmp_path):
     orders = Sources(spark, sf001).shop_orders
-    table = streams.SnapshotTable(spark, str(tmp_path / "current"))
+    table = streams.KeyedTable(spark, str(tmp_path / "current"), ["order_id"], "_sdc_batched_at", fold=2)
     halves = orders.randomSplit([1.0, 1.0], seed=3)
-    table.merge(halves[1], "order_id", "_sdc_batched_at", 0)
-    table.merge(halves[0], "order_id", "_sdc_batched_at", 1)
-    table.merge(halves[0], "order_id", "_sdc_batched_at", 2)
+    table.merge(halves[1])
+    table.merge(halves[0])
+    table.merge(halves[0])
     cols = ["order_id", "status", "_sdc_batched_at"]
     assert _rows(table.read().select(*cols)) == _rows(current_orders(orders).select(*cols))
 
 
+def test_an_unfinished_write_is_not_read(spark, tmp_path):
+    rows = lambda *r: spark.createDataFrame(list(r), "id int, v int")
+    table = streams.KeyedTable(spark, str(tmp_path / "t"), ["id"], "v")
+    assert table.read() is None
+    table.merge(rows(*[(i, 1) for i in range(10)]))
+    rows((99, 5)).write.parquet(str(tmp_path / "t" / "rows" / "stopped"))
+    table.merge(rows((3, 2), (10, 1), (4, 0)))
+    assert sorted(map(tuple, table.read().collect())) == sorted([(i, 2 if i == 3 else 1) for i in range(11)])
+
+
 def test_stream_reads_a_folder_of_part_files(spark, sf001, tmp_path):
     from rxlens.streaming.streams import run_fill_stream_daily_totals
 
