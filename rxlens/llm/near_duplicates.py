@@ -3,13 +3,14 @@
 A document is the set of its five-word shingles.  One-permutation hashing
 keeps the smallest hash of each of 128 bins; an empty bin borrows from a bin
 that a fixed random sequence leads to (optimal densification).  Bands of five
-bins are buckets.  Within a bucket documents are compared with one hub each,
-never with all others, and every link is confirmed on the full sets.
-
-A group whose members resemble one original but not each other needs that
-original as its hub.  The first comparisons therefore use random hubs, and
-later ones the members that gained most links, until the buckets hold no
-untested pair of hub and member from different components.
+bins are buckets, and every link is confirmed on the full sets.
+
+Documents of a bucket are first compared with one hub each: a random one, then
+the members that gained most links, as a group may resemble one original but
+not each other.  In buckets that still hold several components all are compared
+with a sample of members, and at last every two documents of different
+components are.  So no untested pair from different components is left in a bucket; only
+large buckets are divided by a second band before that last step.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ from rxlens.sources.io import stored
 BIN_BITS = 7
 BINS = 1 << BIN_BITS
 BAND = 5
+#: With how many members of a divided bucket the others are compared before all are.
+SAMPLE = 64
+#: A bucket that needs more comparisons than this is split by a second band.
+LARGE = 100_000
 _STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BIN_BITS)
 _DONORS = np.random.default_rng(11).integers(0, BINS, (2048, BINS))
 
@@ -161,6 +166,49 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
         if found.take(1):
             roots = components(links, folder, f"roots-{i}")
 
+    def divided(rows: DataFrame, name: str) -> DataFrame:
+        """The rows (bucket, id, n, hub) of buckets with several components,
+        with ``root``, the bucket's ``size``, its largest component ``main`` and
+        the comparisons of all others with all."""
+        rows = rows.join(roots, "id", "left").select("bucket", "id", "n", "hub", F.coalesce("component", "id").alias("root"))
+        parts = rows.groupBy("bucket", "root").count().groupBy("bucket").agg(
+            F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("parts"))
+        several = parts.where("parts > 1").select("bucket", "size", F.col("main.root").alias("main"), ((F.col("size") - F.col("main.count")) * F.col("size")).alias("work"))
+        return stored(rows.join(several, "bucket").withColumn("at", F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003 * F.col("size")), folder, name)
+
+    def across(rows: DataFrame, start: int, end: int | None) -> DataFrame:
+        """Pairs from different components, one of them among the members of
+        their bucket numbered from ``start`` to before ``end``."""
+        a, b = rows.where("root <> main").alias("a"), rows.alias("b")
+        first = F.least("a.at", "b.at")
+        return (a.join(b, "bucket").where("a.root <> b.root and (b.root = b.main or a.id < b.id)")
+                .where("not (a.id <=> a.hub or b.id <=> b.hub)")
+                .where(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)")
+                .where((first >= start) & (first < end if end else F.lit(True)))
+                .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
+
+    def split(rows: DataFrame) -> DataFrame:
+        """Rows of large buckets, by the pairs of buckets that they share."""
+        both = rows.join(classes.select("id", "buckets"), "id").withColumn("other", F.explode("buckets")).where("other <> bucket")
+        return both.select(F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket"), "id", "n",
+                           F.lit(None).cast(rows.schema["hub"].dataType).alias("hub")).distinct()
+
+    rows = shared.join(shared.groupBy("bucket").count().where("count > 2"), "bucket", "left_semi").select("bucket", "id", "n", "hub")
+    for start, end in ((0, SAMPLE), (SAMPLE, None)):
+        rows = divided(rows.select("bucket", "id", "n", "hub"), f"divided-{start}")
+        if not rows.take(1):
+            break
+        if end:
+            candidates = across(rows, start, end)
+        else:
+            candidates = across(rows.where(F.col("work") <= LARGE), start, end)
+            if (large := rows.where(F.col("work") > LARGE)).take(1):
+                candidates = candidates.union(across(divided(split(large), "divided-large"), 0, None)).distinct()
+        found = stored(confirmed(candidates, sets, percent), folder, f"links-{start}-on")
+        links = links.union(found)
+        if found.take(1):
+            roots = components(links, folder, f"roots-{start}-on")
+
     named = classes.select("same", "id").join(roots, "id", "left").select("same", F.coalesce("component", "id").alias("component_id"))
     return (signed.join(named, "same", "left")
             .select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from rxlens.llm import fingerprints
+from rxlens.llm import near_duplicates as module
 from rxlens.llm.near_duplicates import near_duplicates
 
 
@@ -55,6 +56,21 @@ def test_components_match_brute_force(spark):
     assert {tuple(r) for r in near_duplicates(docs).collect()} == brute(rows)
 
 
+def test_edited_copies_without_their_original(spark, monkeypatch):
+    monkeypatch.setattr(module, "SAMPLE", 8)
+    monkeypatch.setattr(module, "LARGE", 500)
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    original, rows = [word() for _ in range(200)], []
+    for i in range(300):
+        copy = list(original)
+        for at in rng.sample(range(200), 2):
+            copy[at] = word()
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == brute(rows)
+
+
 def test_rows_without_a_key_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (1, "a b c")], "doc_id long, text string")
     assert [tuple(r) for r in near_duplicates(docs).collect()] == [(1, 1, 1, True)] * 2
