@@ -25,6 +25,10 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
 _HIDDEN = frozenset("head script style noscript template svg iframe object select textarea title canvas audio video math".split())
+#: What a page's head may hold; anything else ends it.
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Elements that, with all inside them, are empty if their tag ends in a slash.
+_FOREIGN = frozenset(("svg", "math"))
 _RAW = frozenset("script style textarea title iframe".split())
 #: An element that ends an open one of the same kind, up to the nearest of the others.
 _CLOSES = {"p": (), "li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
@@ -76,11 +80,16 @@ def page_tree(html: str) -> list[Node]:
 
     html = _OPEN_END.sub("", html)
     while match := _TAG.search(html, at):
-        add(html[at:match.start()])
+        before = html[at:match.start()]
+        if stack[-1][0] == "head" and before.strip():
+            close(len(stack) - 1)
+        add(before)
         at = match.end()
         if not match[2]:
             continue
         name, ending = match[2].lower(), bool(match[1])
+        if stack[-1][0] == "head" and not ending and name not in _IN_HEAD:
+            close(len(stack) - 1)
         if name in _INLINE:
             if name == "a":
                 inside_link = not ending
@@ -106,7 +115,7 @@ def page_tree(html: str) -> list[Node]:
                 if stack[i][0] == name:
                     close(i)
                     break
-        if name in _VOID:
+        if name in _VOID or match[3].endswith("/") and (name in _FOREIGN or any(n in _FOREIGN for n, _ in stack)):
             continue
         words = {w for v in _NAMED.findall(match[3]) for w in _WORD.findall(v.lower())} if match[3] else ()
         label = MAIN if "data-main" in match[3] else REST if "data-rest" in match[3] else None
@@ -116,6 +125,8 @@ def page_tree(html: str) -> list[Node]:
         if name in _RAW:
             end = re.compile(rf"</{name}\b", re.I).search(html, at)
             at = end.start() if end else len(html)
+    if stack[-1][0] == "head" and html[at:].strip():
+        close(len(stack) - 1)
     add(html[at:])
     flush()
     return nodes

@@ -42,6 +42,14 @@ def test_main_text_of_pages_laid_out_in_other_ways(spark):
     assert got[2] == got[3] == "" and got[4] == "cut off & he" and got[5] == "a"
 
 
+def test_unclosed_heads_and_self_closed_drawings_hide_no_text():
+    texts = lambda page: [n.text for n in html_text.page_tree(page) if n.text is not None]
+    assert texts("<html><head><meta charset=x><title>No</title><body><p>One.</p></body></html>") == ["One."]
+    assert texts("<head><style>p {}</style><p>One.") == texts("<head><title>No</title>One.") == ["One."]
+    assert texts("<article><svg/><p>One.</p><math /><p>Two.</p></article>") == ["One.", "Two."]
+    assert texts("<div><svg><title/><path d='x'/>No</svg><p>One.</p></div>") == ["One."]
+
+
 def test_main_text_reaches_held_out_accuracy():
     model = html_text.fit_main_text(layouts.labelled_pages(300, seed=1))
     right = total = 0
