@@ -29,9 +29,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies,
+    which share at least 80 percent of their runs of five words."""
     jobs.ready(spark)
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    copies = near_duplicates.near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
