@@ -1,4 +1,7 @@
-"""Rebuild every published table from the sources, in dependency order.
+"""Rebuild 22 pharmacy tables from the sources, in dependency order.
+
+The shop tables, the crosswalks, the forecasts, the weekly snapshot and the
+reporting tables are not among them; each has a job of its own.
 
 Each table is written in full and read back, so the tables that many others
 depend on (the fill fact, the refill state, the vet dimension) are computed
