@@ -60,6 +60,17 @@ def runs(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(h)
 
 
+def rolling(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Rabin-Karp hash of every ``n`` consecutive items; the time does not
+    depend on ``n``."""
+    if len(hashes) < n:
+        return np.empty(0, np.uint64)
+    size = len(hashes) - n + 1
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power(_BASE, len(hashes)), out=sums[1:])
+    return mix((sums[n:] - sums[:size]) * _power(_BASE_INVERSE, size))
+
+
 def byte_grams(data: bytes, n: int) -> np.ndarray:
     """Hash of every ``n`` (at most 8) consecutive bytes of ``data``."""
     a = np.frombuffer(data, np.uint8)

@@ -10,7 +10,7 @@ import rxlens
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlens.llm import byte_bpe, html_text, languages, layouts, near_duplicates, packing, quality_rules, quality_scores, url_filters, warc
+from rxlens.llm import byte_bpe, html_text, languages, layouts, near_duplicates, packing, quality_rules, quality_scores, repeated_passages, url_filters, warc
 from rxlens.llm.samples import held_out
 from rxlens.session import prepare, work_dir
 
@@ -82,6 +82,14 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document belong to passages that an earlier
+    document holds, and a digest of the words that stay."""
+    found = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
 #: Hosts and path prefixes whose pages are wanted or not.
 URL_RULES = [
     ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
