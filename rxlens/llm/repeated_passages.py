@@ -27,15 +27,29 @@ from rxlens.sources.io import stored
 BLOCK = 1 << 20
 
 
-def first_windows(docs: DataFrame, words: int) -> DataFrame:
-    """(spread, doc, known) of the windows of (key, text) rows.
+def first_windows(docs: DataFrame, words: int, slices: int) -> DataFrame:
+    """The windows of (key, text) rows as (slice, repeats, hashes, keys).
 
-    Where ``known`` is null, ``spread`` is the hash of a window and ``doc`` the
-    smallest key that has it in one block.  Otherwise ``known`` is the hash of
-    a repeat in ``doc``, and ``spread`` deals such rows out evenly.
+    Hashes travel in arrays, one for each block and slice of all possible
+    hashes, as rows of their own would take twice the room.  Where ``repeats``
+    is true, the block has the same windows under smaller keys; these rows only
+    pass through, and negative slices deal them out evenly.
     """
+    bits = min(16, max(1, (slices - 1).bit_length()))
+    longs = pa.list_(pa.int64())
+
+    def rows(part: np.ndarray, found: np.ndarray, keys: np.ndarray, repeats: bool) -> pa.RecordBatch:
+        order = np.argsort(part, kind="stable")
+        part, found, keys = part[order], found[order].view(np.int64), keys[order]
+        starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
+        offsets = pa.array(np.r_[starts, len(part)], pa.int32())
+        names = part[starts].astype(np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(-1 - names if repeats else names), pa.array(np.full(len(starts), repeats)),
+             pa.ListArray.from_arrays(offsets, pa.array(found), type=longs), pa.ListArray.from_arrays(offsets, pa.array(keys), type=longs)],
+            ["slice", "repeats", "hashes", "keys"])
 
-    def compare(block: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    def compare(block: list[tuple[int, np.ndarray]]):
         block.sort(key=lambda x: x[0])
         found = np.concatenate([h for _, h in block])
         keys = np.repeat(np.array([k for k, _ in block], np.int64), [len(h) for _, h in block])
@@ -45,12 +59,12 @@ def first_windows(docs: DataFrame, words: int) -> DataFrame:
         least = np.repeat(keys[order[starts]], np.diff(np.r_[starts, len(order)]))
         repeats = np.zeros(len(found), bool)
         repeats[order] = keys[order] > least
-        sent = repeats.copy()
-        sent[order[starts]] = True
-        found, keys, repeats = found[sent], keys[sent], repeats[sent]
-        spread = np.where(repeats, mix(found ^ mix(keys.view(np.uint64))), found)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(spread.view(np.int64)), pa.array(keys), pa.array(found.view(np.int64), mask=~repeats)], ["spread", "doc", "known"])
+        first = np.sort(order[starts])
+        yield rows((found[first] >> np.uint64(64 - bits)).astype(np.uint16), found[first], keys[first], False)
+        if repeats.any():
+            found, keys = found[repeats], keys[repeats]
+            part = mix(keys.view(np.uint64)) >> np.uint64(64 - bits)
+            yield rows(part.astype(np.uint16), found, keys, True)
 
     def windows(batches):
         block, size = [], 0
@@ -61,19 +75,23 @@ def first_windows(docs: DataFrame, words: int) -> DataFrame:
                     block.append((key, found))
                     size += len(found)
                 if size >= BLOCK:
-                    yield compare(block)
+                    yield from compare(block)
                     block, size = [], 0
         if block:
-            yield compare(block)
+            yield from compare(block)
 
-    return docs.where("key is not null and text is not null").mapInArrow(windows, "spread long, doc long, known long")
+    return docs.where("key is not null and text is not null").mapInArrow(
+        windows, "slice long, repeats boolean, hashes array<long>, keys array<long>")
 
 
 def repeated_windows(docs: DataFrame, words: int) -> DataFrame:
     """(doc, hash) of every window that a document with a smaller key has too."""
-    least = F.min(F.when(F.col("known").isNull(), F.col("doc"))).over(Window.partitionBy("spread"))
-    rows = first_windows(docs, words).withColumn("least", least)
-    return rows.where("known is not null or least < doc").select("doc", F.coalesce("known", "spread").alias("hash"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = first_windows(docs, words, 32 * partitions).repartition("slice")
+    rows = rows.select("slice", "repeats", F.inline(F.arrays_zip(F.col("hashes").alias("hash"), F.col("keys").alias("doc"))))
+    # The slice only says that equal hashes are in one partition already.
+    least = F.min("doc").over(Window.partitionBy("hash", "slice"))
+    return rows.withColumn("least", least).where("repeats or least < doc").select("doc", "hash")
 
 
 def remove_repeated_passages(docs: DataFrame, words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
