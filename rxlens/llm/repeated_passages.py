@@ -33,19 +33,18 @@ def first_windows(docs: DataFrame, words: int, slices: int) -> DataFrame:
     Hashes travel in arrays, one for each block and slice of all possible
     hashes, as rows of their own would take twice the room.  Where ``repeats``
     is true, the block has the same windows under smaller keys; these rows only
-    pass through, and negative slices deal them out evenly.
+    pass through, and their slices follow from the keys, to deal them out evenly.
     """
-    bits = min(16, max(1, (slices - 1).bit_length()))
     longs = pa.list_(pa.int64())
 
-    def rows(part: np.ndarray, found: np.ndarray, keys: np.ndarray, repeats: bool) -> pa.RecordBatch:
+    def rows(spread: np.ndarray, found: np.ndarray, keys: np.ndarray, repeats: bool) -> pa.RecordBatch:
+        part = ((spread >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.min_scalar_type(slices))
         order = np.argsort(part, kind="stable")
         part, found, keys = part[order], found[order].view(np.int64), keys[order]
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
         offsets = pa.array(np.r_[starts, len(part)], pa.int32())
-        names = part[starts].astype(np.int64)
         return pa.RecordBatch.from_arrays(
-            [pa.array(-1 - names if repeats else names), pa.array(np.full(len(starts), repeats)),
+            [pa.array(part[starts].astype(np.int32)), pa.array(np.full(len(starts), repeats)),
              pa.ListArray.from_arrays(offsets, pa.array(found), type=longs), pa.ListArray.from_arrays(offsets, pa.array(keys), type=longs)],
             ["slice", "repeats", "hashes", "keys"])
 
@@ -60,11 +59,8 @@ def first_windows(docs: DataFrame, words: int, slices: int) -> DataFrame:
         repeats = np.zeros(len(found), bool)
         repeats[order] = keys[order] > least
         first = np.sort(order[starts])
-        yield rows((found[first] >> np.uint64(64 - bits)).astype(np.uint16), found[first], keys[first], False)
-        if repeats.any():
-            found, keys = found[repeats], keys[repeats]
-            part = mix(keys.view(np.uint64)) >> np.uint64(64 - bits)
-            yield rows(part.astype(np.uint16), found, keys, True)
+        yield rows(found[first], found[first], keys[first], False)
+        yield rows(mix(keys[repeats].view(np.uint64)), found[repeats], keys[repeats], True)
 
     def windows(batches):
         block, size = [], 0
@@ -81,16 +77,16 @@ def first_windows(docs: DataFrame, words: int, slices: int) -> DataFrame:
             yield from compare(block)
 
     return docs.where("key is not null and text is not null").mapInArrow(
-        windows, "slice long, repeats boolean, hashes array<long>, keys array<long>")
+        windows, "slice int, repeats boolean, hashes array<long>, keys array<long>")
 
 
 def repeated_windows(docs: DataFrame, words: int) -> DataFrame:
     """(doc, hash) of every window that a document with a smaller key has too."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = first_windows(docs, words, 32 * partitions).repartition("slice")
+    rows = first_windows(docs, words, partitions).repartitionById(partitions, "slice")
     rows = rows.select("slice", "repeats", F.inline(F.arrays_zip(F.col("hashes").alias("hash"), F.col("keys").alias("doc"))))
-    # The slice only says that equal hashes are in one partition already.
-    least = F.min("doc").over(Window.partitionBy("hash", "slice"))
+    # With the slice named, Spark knows that equal hashes are together already.
+    least = F.min("doc").over(Window.partitionBy("hash", "slice", "repeats"))
     return rows.withColumn("least", least).where("repeats or least < doc").select("doc", "hash")
 
 
