@@ -92,7 +92,9 @@ def refill_state(src: Sources, as_of=DEFAULT_AS_OF, office: int = DEFAULT_OFFICE
     measures derived from them."""
     as_of = as_datetime(as_of)
     fills = fills if fills is not None else fill_fact(src, office)
-    rx_fills = fills.filter(F.col("transaction_type") == "Prescription")
+    # A bill may name another drug than its prescription, whose own drug must be known.
+    known = src.drug_master.select("drug_id")
+    rx_fills = fills.filter(F.col("transaction_type") == "Prescription").join(known, "drug_id", "left_semi")
 
     last = best_per_key(
         rx_fills, ["rxno"],

@@ -1,6 +1,6 @@
 -- Sales score per prescription number as of 2024-01-01 00:00.
 WITH fact AS ({fact_prescription}),
-rx AS (SELECT * FROM fact WHERE transaction_type = 'Prescription'),
+rx AS (SELECT * FROM fact WHERE transaction_type = 'Prescription' AND drug_id IN (SELECT drug_id FROM drug_master)),
 last AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY rxno

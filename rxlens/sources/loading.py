@@ -16,7 +16,7 @@ from rxlens.functions.dates import ts_lit
 from rxlens.operators.reshape import union_relations
 from rxlens.session import work_dir
 from rxlens.sources.io import load_source
-from rxlens.sources.schemas import SOURCE_PROMISES, SOURCE_SCHEMAS
+from rxlens.sources.schemas import SOURCE_PROMISES
 
 
 def validate(df: DataFrame, not_null: tuple[str, ...], unique_first: bool) -> DataFrame:
@@ -43,7 +43,7 @@ def load_sources(spark: SparkSession, source_dir: str, out_dir: str,
     ``<out_dir>/quarantine/<table>``; return per-table counts read back from
     what was written."""
     rows = []
-    for name in tables or list(SOURCE_SCHEMAS):
+    for name in tables or list(SOURCE_PROMISES):
         not_null, unique = SOURCE_PROMISES[name]
         checked = validate(load_source(spark, source_dir, name), not_null, unique)
         raw_path = os.path.join(out_dir, "raw", name)

@@ -160,6 +160,43 @@ SHOP_PRODUCTS = _schema(
     " main_pair__detailed__http_image_path:string"
 )
 
+_QUEUE_STAGES = " ".join(f"{s}_date:date, {s}_time:string," for s in ["checkin", "print", "fill", "checkout", "pickup"])
+WALKIN_HEADER = _schema(
+    "tran_id:bigint, office_id:bigint, tran_type:string, signature_flag:string,"
+    f" checkout_tran_id:bigint, {_QUEUE_STAGES} created_date:ts, changed_date:ts,"
+    " tracking_number:string, company_name:string, queue_status:string"
+)
+
+PRICE_BAND = T.StructType(
+    _fields(
+        "sr_id:bigint, amount_from:dec, amount_to:dec, markup_factor:dec, add_fee:dec,"
+        " markup_flat:dec, created_date:ts, changed_date:ts"
+    )
+)
+PRICE_TEMPLATE = T.StructType(
+    _fields(
+        "tran_id:bigint, description:string, cost_type:string, minimum_price:dec,"
+        " allow_customer_discount:string, allow_special_prices:string, round_up:string,"
+        " round_to_number:dec, unit_dose_markup:dec, unit_dose_markup_type:string,"
+        " allow_override_at_fill:string, active:string, created_date:ts, changed_date:ts,"
+        " calculation_base_flag:string, flat_flag:string"
+    )
+    + [T.StructField("bands", T.ArrayType(PRICE_BAND))]
+)
+
+SITE_MASTER = _schema(
+    "site_id:bigint, kind:string, office_id:bigint, zip:bigint, name:string, address:string,"
+    " email:string, phone11:string, phone12:string, phone13:string, phone21:string,"
+    " phone22:string, phone23:string, fax1:string, fax2:string, fax3:string,"
+    " facility_id:bigint, address2:string, note:string, active:string, created_date:ts"
+)
+
+LOOKUP_MASTER = _schema(
+    "line_id:bigint, lookup:string, master_drug:string, api_category:string, common:string,"
+    " controlled:string, organization_id:bigint, name:string, zip:string, territory:string,"
+    " drug_id:bigint, doctor_id:bigint, practice_id:bigint, practice:string"
+)
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "prescription": PRESCRIPTION,
     "bill_header": BILL_HEADER,
@@ -173,6 +210,10 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "shop_orders": SHOP_ORDERS,
     "shop_order_lines": SHOP_ORDER_LINES,
     "shop_products": SHOP_PRODUCTS,
+    "walkin_header": WALKIN_HEADER,
+    "price_template": PRICE_TEMPLATE,
+    "site_master": SITE_MASTER,
+    "lookup_master": LOOKUP_MASTER,
 }
 
 # What each source promises: columns that are never null, and whether its

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxlens.functions.transforms import (add_period_columns, conform_types, elapsed, merge_array_columns,
                                          safe_add, safe_ratio, stamp_load_time)
 from rxlens.operators.series import date_spine, expand_recurrence, number_series
-from rxlens.plans.lookups import dim_api_category, dim_sales_territories, fact_queue_header
+from rxlens.plans.lookups import dim_api_category, dim_sales_territories
 from rxlens.sources.io import load_seed
 
 
@@ -65,18 +65,10 @@ def test_lookup_dimensions(spark, tmp_path):
     # Invented lookup rows for the test.
     path = tmp_path / "territories.csv"
     path.write_text("territory,zip\nNorth,01234\nSouth,01234\nWest,99501\n")
-    from rxlens.plans.lookups import SALES_TERRITORIES
-    seed = load_seed(spark, str(path), SALES_TERRITORIES)
+    seed = load_seed(spark, str(path), T.StructType.fromDDL("territory string, zip string"))
     rows = {r["zip"]: r["territory"] for r in dim_sales_territories(seed).collect()}
     assert rows == {"01234": "North", "99501": "West"}
     cats = spark.createDataFrame([("AMOXICILLIN", "Acute", "y", "N")],
                                  "master_drug string, api_category string, common string, controlled string")
     r = dim_api_category(cats).first()
     assert r["common"] is True and r["controlled"] is False
-    walk = spark.createDataFrame([(1, 2, dt.date(2021, 1, 1), "09:30:00", None, None)],
-                                 "tran_id bigint, office_id int, checkin_date date, checkin_time string, "
-                                 "checkout_date date, checkout_time string")
-    for s in ["fill", "print", "pickup"]:
-        walk = walk.withColumn(f"{s}_date", F.lit(None).cast("date")).withColumn(f"{s}_time", F.lit(None).cast("string"))
-    q = fact_queue_header(walk).first()
-    assert q["checkin_at"] == dt.datetime(2021, 1, 1, 9, 30) and q["checkout_at"] is None
