@@ -77,6 +77,16 @@ def strip_chars(c: str | Column, chars: str) -> Column:
     return F.translate(col_(c), chars, "")
 
 
+#: Words that say nothing about which product a shop name means.
+PRODUCT_KEY_DROP = ("micro", "otic", "oral")
+
+
+def topical_key(name: Column, word: str, ending: str) -> Column:
+    """Key of a drug that is applied to the skin: the lower-case ``name`` up to
+    ``word``, with the common name ``ending`` of all such forms."""
+    return product_key(F.concat(F.substring_index(name, word, 1), F.lit(ending)), PRODUCT_KEY_DROP)
+
+
 def product_key(name: Column, drop: tuple[str, ...], suffix: bool = True) -> Column:
     """Key to compare product names by: one final ``s`` is removed, then each
     word of ``drop``, then spaces and , - ( ) / %.  Without ``suffix`` a

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rxlens.config import DEFAULT_AS_OF, as_datetime
 from rxlens.functions.dates import date_lit, epoch_text_to_ts, tier_by_bounds
 from rxlens.functions.text import (
-    SHOP_KEY_DROP, blank_to_null, product_key, clean_email, contains_any, digits_only, is_blank,
+    PRODUCT_KEY_DROP, SHOP_KEY_DROP, blank_to_null, product_key, clean_email, contains_any, digits_only, is_blank,
     punctuated_phone, shop_key, strip_chars, title_case,
 )
 from rxlens.operators.rows import best_per_key
@@ -289,9 +289,6 @@ def shop_segment_product(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 STATUS_NAMES = {"A": "Active", "D": "Disabled", "H": "Hidden"}
 DEFAULT_COLD_PATTERNS = ["%CHEW%"]
-_PRODUCT_KEY_DROP = ("micro", "otic", "oral")
-
-
 def shop_products_clean(products: DataFrame, cold_patterns: list[str] | None = None) -> DataFrame:
     """One row per product: match keys, status name, dates, image and
     cold-chain flag."""
@@ -308,8 +305,8 @@ def shop_products_clean(products: DataFrame, cold_patterns: list[str] | None = N
         cold = t if cold is None else cold | t
     return best.select(
         "product_id", "product",
-        blank_to_null(product_key(low, _PRODUCT_KEY_DROP)).alias("key1"),
-        blank_to_null(product_key(low, _PRODUCT_KEY_DROP, suffix=False)).alias("key2"),
+        blank_to_null(product_key(low, PRODUCT_KEY_DROP)).alias("key1"),
+        blank_to_null(product_key(low, PRODUCT_KEY_DROP, suffix=False)).alias("key2"),
         F.lower("product_code").alias("product_code"),
         status.alias("status_name"), "price",
         epoch_text_to_ts(F.col("timestamp")).alias("created_date"),

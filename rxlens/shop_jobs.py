@@ -100,7 +100,7 @@ def drug_form_images_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _product_crosswalk(src: Sources) -> DataFrame:
     return linkage.product_crosswalk(shop.shop_products_clean(src.shop_products),
-                                     dims.drug_product_keys(src))
+                                     dims.drug_match_keys(src))
 
 
 def product_crosswalk_job(spark: SparkSession, source_dir: str) -> DataFrame:
