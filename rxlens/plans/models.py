@@ -24,11 +24,12 @@ FEATURES = ["days_since_last", "supplies_overdue", "remaining_refills", "fill_nu
             "days_to_expiry", "nbr_fills", "log_avg_price", "days_supply"]
 
 
-def fills_known_at(fills: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Fill rows known at ``cutoff``: billed rows dispensed by then and
-    prescriptions written by then."""
-    return fills.filter((F.col("start_date") <= date_lit(cutoff))
-                        & (F.col("dispense_date").isNull() | (F.col("dispense_date") <= date_lit(cutoff))))
+def fills_known_at(src: Sources, fills: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Fill rows known at ``cutoff``: those dispensed by then, and unbilled
+    ones, of prescriptions that had been entered by then."""
+    entered = src.prescription.where(F.col("created_date") <= date_lit(cutoff)).select("tran_id")
+    dispensed = F.col("dispense_date").isNull() | (F.col("dispense_date") <= date_lit(cutoff))
+    return fills.where(dispensed).join(entered, "tran_id", "left_semi")
 
 
 def open_features(src: Sources, fills: DataFrame, cutoff: dt.date,
@@ -38,7 +39,7 @@ def open_features(src: Sources, fills: DataFrame, cutoff: dt.date,
     The population is the given ``rxno`` set, else the prescriptions whose
     status computed from the known data alone is Open.
     """
-    known = fills_known_at(fills, cutoff)
+    known = fills_known_at(src, fills, cutoff)
     st = refill_state(src, dt.datetime(cutoff.year, cutoff.month, cutoff.day), fills=known)
     if population is None:
         o = st.filter(F.col("refill_status") == "Open")
