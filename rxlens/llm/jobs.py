@@ -35,7 +35,8 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules, with the measures behind it."""
     docs = table(spark, folder, "documents")
     rules = quality_rules.fit_quality_rules(docs, table(spark, folder, "labels"))
-    return quality_rules.apply_quality_rules(docs, rules)
+    found = quality_rules.apply_quality_rules(docs, rules)
+    return found.select(*(c for c in found.columns if c != "probability"), "probability")
 
 
 def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
