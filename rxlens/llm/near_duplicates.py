@@ -8,9 +8,14 @@ bins are buckets, and every link is confirmed on the full sets.
 Documents of a bucket are first compared with one hub each: a random one, then
 the members that gained most links, as a group may resemble one original but
 not each other.  In buckets that still hold several components all are compared
-with a sample of members, and at last every two documents of different
-components are.  So no untested pair from different components is left in a bucket; only
-large buckets are divided by a second band before that last step.
+with a few members, which settles the small buckets.
+
+In large ones each document is then described by its differences from one
+member, the centre.  Two near copies of one text differ from it in few places,
+so they can only be linked if they share some of these differences, or if both
+have so few that a star around the closest member links them anyway.  Documents
+meet at shared differences, rarest first: again at a hub, and then in pairs from
+different components.  No pair that can be linked is left out.
 """
 
 from __future__ import annotations
@@ -30,10 +35,8 @@ from rxlens.sources.io import stored
 BIN_BITS = 7
 BINS = 1 << BIN_BITS
 BAND = 5
-#: With how many members of a divided bucket the others are compared before all are.
-SAMPLE = 64
-#: A bucket that needs more comparisons than this is split by a second band.
-LARGE = 100_000
+#: With how many members of a divided bucket the others are compared; in larger buckets, differences decide further.
+SAMPLE = 16
 _STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BIN_BITS)
 _DONORS = np.random.default_rng(11).integers(0, BINS, (2048, BINS))
 
@@ -107,6 +110,42 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(alike("x", "y")).select("a", "b")
 
 
+def differences(members: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Where each of ``members`` (id, n, centre) can meet those it may be linked with.
+
+    With D(x) the elements that only one of x and its centre has, x and y are
+    linked if and only if ``(100 + percent) * |D(x) ^ D(y)| <= (100 - percent)
+    * (|x| + |y|)``.  With ``weight(x) = (100 + percent) * |D(x)| - (100 -
+    percent) * |x|`` they must share ``(weight(x) + weight(y)) / (2 * (100 +
+    percent))`` elements of D.  If x must share k of its m elements with any
+    partner, one of its m - k + 1 rarest is among them: these are ``meet``.
+    ``most`` is the number of elements that x shares with anyone.
+    """
+
+    @F.arrow_udf("array<long>")
+    def apart_from(left: pa.Array, right: pa.Array) -> pa.Array:
+        out = []
+        for x, y in zip(left, right):
+            x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
+            out.append(np.setxor1d(x, y, assume_unique=True))
+        return pa.array(out, pa.list_(pa.int64()))
+
+    centres = sets.select(F.col("id").alias("centre"), F.col("s").alias("c"))
+    found = stored(members.join(sets, "id").join(centres, "centre").select(
+        "id", "n", "centre", (F.length("c") / 8).alias("centre_n"), apart_from("s", "c").alias("d"))
+        .withColumn("weight", (100 + percent) * F.size("d") - (100 - percent) * F.col("n")), folder, "differences")
+    each = found.select("id", "centre", F.explode("d").alias("x"))
+    common = each.groupBy("centre", "x").count().where("count > 1")
+    shared = each.join(common, ["centre", "x"]).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "x"))).alias("d"))
+    least = found.groupBy("centre").agg(F.min(F.struct("weight", "id")).alias("closest"))
+    must = F.greatest(F.lit(1), F.ceil((F.col("weight") + F.col("closest.weight")) / (2 * (100 + percent))),
+                      F.ceil((F.col("weight") - (100 - percent) * F.col("centre_n")) / 200)).cast("int")
+    most = F.coalesce(F.size("d.x"), F.lit(0))
+    return stored(found.drop("d").join(shared, "id", "left").join(least, "centre").select(
+        "id", "n", "centre", "weight", "closest", most.alias("most"),
+        F.when(most >= must, F.slice("d.x", F.lit(1), most - must + 1)).alias("meet")), folder, "meeting")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id, kept) for every row with a key.
 
@@ -166,48 +205,51 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
         if found.take(1):
             roots = components(links, folder, f"roots-{i}")
 
-    def divided(rows: DataFrame, name: str) -> DataFrame:
-        """The rows (bucket, id, n, hub) of buckets with several components,
-        with ``root``, the bucket's ``size``, its largest component ``main`` and
-        the comparisons of all others with all."""
-        rows = rows.join(roots, "id", "left").select("bucket", "id", "n", "hub", F.coalesce("component", "id").alias("root"))
-        parts = rows.groupBy("bucket", "root").count().groupBy("bucket").agg(
+    def join_up(candidates: DataFrame, name: str) -> None:
+        """Confirm the candidates (a, b) and unite the components they link."""
+        nonlocal links, roots
+        found = stored(confirmed(candidates, sets, percent), folder, f"links-{name}")
+        links = links.union(found)
+        if found.take(1):
+            roots = components(links, folder, f"roots-{name}")
+
+    def divided(rows: DataFrame, by: str, name: str) -> DataFrame:
+        """The rows of groups that hold several components, with ``root``, the
+        group's ``size`` and its largest component ``main``."""
+        rows = rows.join(roots, "id", "left").withColumn("root", F.coalesce("component", "id")).drop("component")
+        parts = rows.groupBy(by, "root").agg(F.countDistinct("id").alias("count")).groupBy(by).agg(
             F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("parts"))
-        several = parts.where("parts > 1").select("bucket", "size", F.col("main.root").alias("main"), ((F.col("size") - F.col("main.count")) * F.col("size")).alias("work"))
-        return stored(rows.join(several, "bucket").withColumn("at", F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003 * F.col("size")), folder, name)
-
-    def across(rows: DataFrame, start: int, end: int | None) -> DataFrame:
-        """Pairs from different components, one of them among the members of
-        their bucket numbered from ``start`` to before ``end``."""
-        a, b = rows.where("root <> main").alias("a"), rows.alias("b")
-        first = F.least("a.at", "b.at")
-        return (a.join(b, "bucket").where("a.root <> b.root and (b.root = b.main or a.id < b.id)")
-                .where("not (a.id <=> a.hub or b.id <=> b.hub)")
-                .where(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)")
-                .where((first >= start) & (first < end if end else F.lit(True)))
-                .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
+        return stored(rows.join(parts.where("parts > 1").select(by, "size", F.col("main.root").alias("main")), by), folder, name)
 
-    def split(rows: DataFrame) -> DataFrame:
-        """Rows of large buckets, by the pairs of buckets that they share."""
-        both = rows.join(classes.select("id", "buckets"), "id").withColumn("other", F.explode("buckets")).where("other <> bucket")
-        return both.select(F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket"), "id", "n",
-                           F.lit(None).cast(rows.schema["hub"].dataType).alias("hub")).distinct()
+    def across(rows: DataFrame, by: str, where: str) -> DataFrame:
+        """Pairs from different components that meet in a group and satisfy ``where``."""
+        return (rows.where("root <> main").alias("a").join(rows.alias("b"), by)
+                .where("a.root <> b.root and (b.root = b.main or a.id < b.id)")
+                .where(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)").where(where)
+                .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
 
     rows = shared.join(shared.groupBy("bucket").count().where("count > 2"), "bucket", "left_semi").select("bucket", "id", "n", "hub")
-    for start, end in ((0, SAMPLE), (SAMPLE, None)):
-        rows = divided(rows.select("bucket", "id", "n", "hub"), f"divided-{start}")
-        if not rows.take(1):
-            break
-        if end:
-            candidates = across(rows, start, end)
-        else:
-            candidates = across(rows.where(F.col("work") <= LARGE), start, end)
-            if (large := rows.where(F.col("work") > LARGE)).take(1):
-                candidates = candidates.union(across(divided(split(large), "divided-large"), 0, None)).distinct()
-        found = stored(confirmed(candidates, sets, percent), folder, f"links-{start}-on")
-        links = links.union(found)
-        if found.take(1):
-            roots = components(links, folder, f"roots-{start}-on")
+    rows = divided(rows, "bucket", "divided")
+    if rows.take(1):
+        at = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003 * F.col("size")
+        join_up(across(rows.withColumn("at", at), "bucket",
+                       f"not (a.id <=> a.hub or b.id <=> b.hub) and least(a.at, b.at) < {SAMPLE}"), "sample")
+        rows = divided(rows.where(f"size > {SAMPLE}").select("bucket", "id", "n"), "bucket", "large")
+    if rows.take(1):
+        first = rows.groupBy("bucket").agg(F.min("id").alias("b"))
+        groups = components(rows.join(first, "bucket").select(F.col("id").alias("a"), "b"), folder, "groups")
+        members = rows.select("id", "n").distinct().join(groups, "id", "left").select("id", "n", F.coalesce("component", "id").alias("centre"))
+        known = differences(members, sets, percent, folder)
+        meeting = known.withColumn("x", F.explode("meet"))
+        hubs = meeting.groupBy("centre", "x").agg(F.min(F.struct("weight", "id")).alias("hub"))
+        stars = known.where("weight + closest.weight <= 0").select(F.col("id").alias("a"), F.col("closest.id").alias("b")).union(
+            meeting.join(hubs, ["centre", "x"]).select("id", "hub.id"))
+        join_up(apart(stars.where("a <> b").distinct(), roots), "stars")
+        rest = divided(known.drop("closest"), "centre", "rest")
+        if rest.take(1):
+            meeting = rest.withColumn("x", F.explode("meet")).withColumn("place", F.struct("centre", "x"))
+            join_up(across(meeting, "place", f"a.weight + b.weight <= {2 * (100 + percent)} * least(a.most, b.most) "
+                                             "and array_intersect(a.meet, b.meet)[0] = a.x"), "meeting")
 
     named = classes.select("same", "id").join(roots, "id", "left").select("same", F.coalesce("component", "id").alias("component_id"))
     return (signed.join(named, "same", "left")

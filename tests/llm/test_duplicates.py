@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from rxlens.llm import fingerprints
@@ -56,15 +57,16 @@ def test_components_match_brute_force(spark):
     assert {tuple(r) for r in near_duplicates(docs).collect()} == brute(rows)
 
 
-def test_edited_copies_without_their_original(spark, monkeypatch):
-    monkeypatch.setattr(module, "SAMPLE", 8)
-    monkeypatch.setattr(module, "LARGE", 500)
+@pytest.mark.parametrize("sample", [1, 16])
+@pytest.mark.parametrize("edits", [[2], [2, 3, 4, 6, 9]])
+def test_edited_copies_without_their_original(spark, monkeypatch, sample, edits):
+    monkeypatch.setattr(module, "SAMPLE", sample)
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefgh", k=6))
     original, rows = [word() for _ in range(200)], []
     for i in range(300):
         copy = list(original)
-        for at in rng.sample(range(200), 2):
+        for at in rng.sample(range(200), rng.choice(edits)):
             copy[at] = word()
         rows.append((i, " ".join(copy)))
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
