@@ -6,9 +6,9 @@ that a fixed random sequence leads to (optimal densification).  Bands of five
 bins are buckets, and every link is confirmed on the full sets.
 
 Documents of a bucket are first compared with one hub each: a random one, then
-the members that gained most links, as a group may resemble one original but
-not each other.  In buckets that still hold several components all are compared
-with a few members, which settles the small buckets.
+the member that gained most links, as a group may resemble one original but
+not each other.  In small buckets that still hold several components, all pairs
+from different components follow.
 
 In large ones each document is then described by its differences from one
 member, the centre.  Two near copies of one text differ from it in few places,
@@ -35,8 +35,8 @@ from rxlens.sources.io import stored
 BIN_BITS = 7
 BINS = 1 << BIN_BITS
 BAND = 5
-#: With how many members of a divided bucket the others are compared; in larger buckets, differences decide further.
-SAMPLE = 16
+#: Buckets of up to this many members are compared in pairs; in larger ones, members meet at shared differences.
+SMALL = 16
 _STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BIN_BITS)
 _DONORS = np.random.default_rng(11).integers(0, BINS, (2048, BINS))
 
@@ -198,13 +198,6 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
     first = pairs.withColumn("rank", F.row_number().over(most)).where("rank <= 2")
     links = stored(confirmed(first.select(F.col("id").alias("a"), F.col("hub").alias("b")), sets, percent), folder, "links-0")
     roots = components(links, folder, "roots-0")
-    rounds = [central, lambda: central().union(pairs.select("id", "hub")).distinct()]
-    for i, candidates in enumerate(rounds, 1):
-        found = stored(confirmed(apart(candidates(), roots), sets, percent), folder, f"links-{i}")
-        links = links.union(found)
-        if found.take(1):
-            roots = components(links, folder, f"roots-{i}")
-
     def join_up(candidates: DataFrame, name: str) -> None:
         """Confirm the candidates (a, b) and unite the components they link."""
         nonlocal links, roots
@@ -228,13 +221,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
                 .where(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)").where(where)
                 .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
 
-    rows = shared.join(shared.groupBy("bucket").count().where("count > 2"), "bucket", "left_semi").select("bucket", "id", "n", "hub")
-    rows = divided(rows, "bucket", "divided")
-    if rows.take(1):
-        at = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003 * F.col("size")
-        join_up(across(rows.withColumn("at", at), "bucket",
-                       f"not (a.id <=> a.hub or b.id <=> b.hub) and least(a.at, b.at) < {SAMPLE}"), "sample")
-        rows = divided(rows.where(f"size > {SAMPLE}").select("bucket", "id", "n"), "bucket", "large")
+    join_up(apart(central(), roots), "central")
+    rows = divided(shared.select("bucket", "id", "n"), "bucket", "divided")
+    join_up(across(rows.where(f"size <= {SMALL}"), "bucket", "true"), "small")
+    rows = divided(rows.where(f"size > {SMALL}").select("bucket", "id", "n"), "bucket", "large")
     if rows.take(1):
         first = rows.groupBy("bucket").agg(F.min("id").alias("b"))
         groups = components(rows.join(first, "bucket").select(F.col("id").alias("a"), "b"), folder, "groups")

@@ -57,10 +57,10 @@ def test_components_match_brute_force(spark):
     assert {tuple(r) for r in near_duplicates(docs).collect()} == brute(rows)
 
 
-@pytest.mark.parametrize("sample", [1, 16])
+@pytest.mark.parametrize("small", [1, 16])
 @pytest.mark.parametrize("edits", [[2], [2, 3, 4, 6, 9]])
-def test_edited_copies_without_their_original(spark, monkeypatch, sample, edits):
-    monkeypatch.setattr(module, "SAMPLE", sample)
+def test_edited_copies_without_their_original(spark, monkeypatch, small, edits):
+    monkeypatch.setattr(module, "SMALL", small)
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefgh", k=6))
     original, rows = [word() for _ in range(200)], []
