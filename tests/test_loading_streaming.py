@@ -120,3 +120,12 @@ def test_stream_reads_a_folder_of_part_files(spark, sf001, tmp_path):
     bills.repartition(3).write.parquet(str(tmp_path / "in" / "bill_header.parquet"))
     rows = lambda source, out: sorted(map(tuple, run_fill_stream_daily_totals(spark, source, str(tmp_path / out)).collect()), key=str)
     assert rows(str(tmp_path / "in"), "folder") == rows(sf001, "file") != []
+
+
+def test_tables_of_a_pattern_are_joined_with_and_without_a_declared_schema(spark, tmp_path):
+    spark.createDataFrame([(7, 1)], "tran_id bigint, fill_number int").write.parquet(str(tmp_path / "bill_header.parquet"))
+    spark.createDataFrame([(8, "late")], "tran_id int, note string").write.parquet(str(tmp_path / "bill_notes.parquet"))
+    spark.createDataFrame([(9,)], "tran_id bigint").write.parquet(str(tmp_path / "delivery.parquet"))
+    out = loading.union_matching_tables(spark, str(tmp_path), "BILL_%")
+    rows = out.select("_source_relation", "tran_id", "fill_number", "note").collect()
+    assert {tuple(r) for r in rows} == {("bill_header", 7, 1, None), ("bill_notes", 8, None, "late")}
