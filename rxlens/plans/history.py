@@ -42,7 +42,8 @@ def refill_events(fills: DataFrame, state: DataFrame) -> DataFrame:
     expiry_events = last_rows.select(
         *[c for c in EVENT_COLUMNS if c != "status_date"], "bill_tran_id",
         F.col("rx_expire_date").alias("status_date"), F.lit(1).alias("_expiry"))
-    events = union_all([fill_events, expiry_events])
+    # Dealt out by prescription, the events need not move again to meet their status.
+    events = union_all([fill_events, expiry_events]).repartition("rxno")
     best = best_per_key(
         events, ["rxno", "status_date"],
         [F.col("fill_number").desc_nulls_last(), F.col("bill_tran_id").desc_nulls_last(),
@@ -50,6 +51,9 @@ def refill_events(fills: DataFrame, state: DataFrame) -> DataFrame:
     return best.select(*EVENT_COLUMNS)
 
 
+#: What the events and their history read of the refill state.
+STATE_COLUMNS = ["rxno", "refill_status", "first_fill_date", "last_dispense_date"]
+
 STATUS_PRIORITY = {"Complete": 1, "Open": 2, "Expired": 3, "Lost": 4}
 
 
