@@ -1,6 +1,6 @@
 """Jobs of several steps store what later steps read, and no more."""
 
-from rxlens import jobs
+from rxlens import jobs, ops_jobs
 from rxlens.plans import history, refills
 from tests.sources_builder import write_sources
 
@@ -11,3 +11,10 @@ def test_status_history_stores_only_the_columns_it_reads(spark, tmp_path, monkey
     jobs.refill_status_history_job(spark, write_sources(spark, str(tmp_path), {}))
     assert kept["fill_fact"].columns == refills.FILL_COLUMNS
     assert kept["refill_state"].columns == history.STATE_COLUMNS
+
+
+def test_table_equality_stores_only_the_columns_it_reads(spark, tmp_path, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(ops_jobs, "stored", lambda df, folder, name: kept.setdefault(name, df))
+    ops_jobs.check_table_equality_job(spark, write_sources(spark, str(tmp_path), {}))
+    assert kept["fills"].columns == refills.FILL_COLUMNS
