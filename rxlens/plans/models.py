@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlens.functions.dates import date_lit
-from rxlens.plans.refills import refill_state
-from rxlens.sources.io import Sources
+from rxlens.plans.refills import FILL_COLUMNS, refill_state, renewal_links
+from rxlens.sources.io import Sources, stored
 
 FEATURES = ["days_since_last", "supplies_overdue", "remaining_refills", "fill_number",
             "days_to_expiry", "nbr_fills", "log_avg_price", "days_supply"]
@@ -33,14 +33,14 @@ def fills_known_at(src: Sources, fills: DataFrame, cutoff: dt.date) -> DataFrame
 
 
 def open_features(src: Sources, fills: DataFrame, cutoff: dt.date,
-                  population: DataFrame | None = None) -> DataFrame:
+                  population: DataFrame | None = None, links: DataFrame | None = None) -> DataFrame:
     """Features from data known at ``cutoff`` for the prescriptions open then.
 
     The population is the given ``rxno`` set, else the prescriptions whose
     status computed from the known data alone is Open.
     """
     known = fills_known_at(src, fills, cutoff)
-    st = refill_state(src, dt.datetime(cutoff.year, cutoff.month, cutoff.day), fills=known)
+    st = refill_state(src, dt.datetime(cutoff.year, cutoff.month, cutoff.day), fills=known, links=links)
     if population is None:
         o = st.filter(F.col("refill_status") == "Open")
     else:
@@ -73,12 +73,18 @@ def lapse_labels(fills: DataFrame, opened: DataFrame, cutoff: dt.date) -> DataFr
         F.when(F.max(F.coalesce(refilled, F.lit(False)).cast("int")) == 1, 0).otherwise(1).alias("label"))
 
 
-def refill_lapse_model(src: Sources, fills: DataFrame, train_cutoff: dt.date = dt.date(2022, 7, 1),
+def refill_lapse_model(src: Sources, fills: DataFrame, folder: str, train_cutoff: dt.date = dt.date(2022, 7, 1),
                        score_cutoff: dt.date = dt.date(2023, 7, 1)) -> DataFrame:
     """Train on prescriptions open at ``train_cutoff`` and score those open at
-    ``score_cutoff``; returns ``rxno``, ``p_lapse``."""
-    train = open_features(src, fills, train_cutoff)
-    train = train.join(lapse_labels(fills, train, train_cutoff), "rxno")
+    ``score_cutoff``; returns ``rxno``, ``p_lapse``.
+
+    Fills, renewal links and training rows are read many times (the last by
+    every step of the fit), so they are stored once, in ``folder``.
+    """
+    fills = stored(fills.select("tran_id", *FILL_COLUMNS), folder, "fills")
+    links = stored(renewal_links(src), folder, "renewal_links")
+    train = stored(open_features(src, fills, train_cutoff, links=links), folder, "features")
+    train = stored(train.join(lapse_labels(fills, train, train_cutoff), "rxno"), folder, "training_rows")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
@@ -86,7 +92,7 @@ def refill_lapse_model(src: Sources, fills: DataFrame, train_cutoff: dt.date = d
     score_at = dt.datetime(score_cutoff.year, score_cutoff.month, score_cutoff.day)
     # Which prescriptions are open at the scoring date is the status as of that date;
     # the features themselves only see data known by then.
-    population = refill_state(src, score_at, fills=fills).filter(F.col("refill_status") == "Open")
-    score = open_features(src, fills, score_cutoff, population).na.fill(0.0, FEATURES)
+    population = refill_state(src, score_at, fills=fills, links=links).filter(F.col("refill_status") == "Open")
+    score = open_features(src, fills, score_cutoff, population, links).na.fill(0.0, FEATURES)
     return model.transform(score).select(
         "rxno", vector_to_array("probability")[1].alias("p_lapse"))

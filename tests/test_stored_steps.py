@@ -18,3 +18,10 @@ def test_table_equality_stores_only_the_columns_it_reads(spark, tmp_path, monkey
     monkeypatch.setattr(ops_jobs, "stored", lambda df, folder, name: kept.setdefault(name, df))
     ops_jobs.check_table_equality_job(spark, write_sources(spark, str(tmp_path), {}))
     assert kept["fills"].columns == refills.FILL_COLUMNS
+
+
+def test_lapse_model_finds_the_renewal_chains_once(spark, sf001, monkeypatch):
+    found, chains = [], refills._chain_members
+    monkeypatch.setattr(refills, "_chain_members", lambda *a: found.append(a) or chains(*a))
+    ops_jobs.refill_lapse_model_job(spark, sf001)
+    assert len(found) == 1
