@@ -15,6 +15,11 @@ from rxlens.config import DEFAULT_AS_OF, as_datetime, shift_months
 from rxlens.functions.dates import date_lit
 
 
+#: What the segments read of their rows.
+ROW_COLUMNS = ["rxno", "refill_id", "drug_id", "account_id", "doctor_id", "patient_id", "practice_id", "practice", "start_date",
+               "dispense_date", "amount", "refill_status", "opportunity_ranking"]
+
+
 def segment_rows(fills: DataFrame, state: DataFrame, vets: DataFrame) -> DataFrame:
     """Fill rows with the prescription's status and score and the fill
     doctor's practice."""

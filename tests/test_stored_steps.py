@@ -1,7 +1,7 @@
 """Jobs of several steps store what later steps read, and no more."""
 
 from rxlens import jobs, ops_jobs
-from rxlens.plans import history, refills
+from rxlens.plans import history, rebuild, refills, segments
 from tests.sources_builder import write_sources
 
 
@@ -25,3 +25,10 @@ def test_lapse_model_finds_the_renewal_chains_once(spark, sf001, monkeypatch):
     monkeypatch.setattr(refills, "_chain_members", lambda *a: found.append(a) or chains(*a))
     ops_jobs.refill_lapse_model_job(spark, sf001)
     assert len(found) == 1
+
+
+def test_full_rebuild_joins_the_rows_of_its_segments_once(spark, tmp_path, monkeypatch):
+    kept, store = {}, rebuild.stored
+    monkeypatch.setattr(rebuild, "stored", lambda df, folder, name: kept.setdefault(name, store(df, folder, name)))
+    rebuild.full_rebuild(spark, write_sources(spark, str(tmp_path / "in"), {}), str(tmp_path / "out"))
+    assert kept["segment_rows"].columns == segments.ROW_COLUMNS
