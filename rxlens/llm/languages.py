@@ -48,6 +48,13 @@ def unit_rows(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-9)
 
 
+def filled_slots(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that are not zero in a text's unit vector, and their values."""
+    counts = gram_counts(text)
+    slots = np.flatnonzero(counts)
+    return slots, unit_rows(np.log1p(counts[slots]) * idf[slots])
+
+
 def document_frequencies(texts: DataFrame) -> np.ndarray:
     """In how many of all texts each slot occurs; tasks add up their share,
     so that a task sends one number for each slot at most."""
@@ -78,6 +85,34 @@ def cluster(x: np.ndarray, k: int, steps: int = 12) -> np.ndarray:
     return centroids
 
 
+def refined(texts: DataFrame, idf: np.ndarray, names: tuple[str, ...], centroids: np.ndarray, steps: int = 2) -> np.ndarray:
+    """Centroids moved to the mean direction of all texts (text, lang) that are
+    nearest to them among those of their language, ``steps`` times.
+
+    Tasks add up their share in whole numbers, so the sums do not depend on the
+    order of the rows.
+    """
+    for _ in range(steps):
+        def add_up(batches, centroids=centroids):
+            own = {n: [i for i, x in enumerate(names) if x == n] for n in set(names)}
+            total = np.zeros(centroids.shape, np.int64)
+            for b in batches:
+                for text, lang in zip(b["text"], b["lang"]):
+                    if mine := own.get(lang.as_py()):
+                        slots, x = filled_slots(text.as_py(), idf)
+                        nearest = mine[int((centroids[np.ix_(mine, slots)] @ x).argmax())]
+                        total[nearest, slots] += np.rint(x * (1 << 24)).astype(np.int64)
+            centroid, slot = np.nonzero(total)
+            yield pa.RecordBatch.from_pydict({"centroid": centroid, "slot": slot, "total": total[centroid, slot]})
+
+        sums = texts.select("text", "lang").mapInArrow(add_up, "centroid long, slot long, total long") \
+            .groupBy("centroid", "slot").agg(F.sum("total").alias("total")).toArrow()
+        moved = np.zeros(centroids.shape)
+        moved[sums["centroid"].to_numpy(), sums["slot"].to_numpy()] = sums["total"].to_numpy()
+        centroids = np.where(moved.any(1, keepdims=True), unit_rows(moved), centroids).astype(np.float32)
+    return centroids
+
+
 def usual_cosines(texts: DataFrame, idf: np.ndarray, names: tuple[str, ...], centroids: np.ndarray) -> dict[tuple[str, int], float]:
     """The median cosine of texts (text, lang) and of their beginnings to the
     nearest centroid of their language, by language and length class."""
@@ -89,8 +124,8 @@ def usual_cosines(texts: DataFrame, idf: np.ndarray, names: tuple[str, ...], cen
             for text, lang in zip(b["text"].to_pylist(), b["lang"].to_pylist()):
                 if lang in own:
                     for part in (*[text[:12 << k] for k in range(LENGTHS) if 12 << k < len(text)], text):
-                        x = unit_rows(np.log1p(gram_counts(part)) * idf).astype(np.float32)
-                        rows.append((lang, length_class(part), float((own[lang] @ x).max())))
+                        slots, x = filled_slots(part, idf)
+                        rows.append((lang, length_class(part), float((own[lang][:, slots] @ x).max())))
             columns = list(zip(*rows)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.float64()))], ["lang", "size", "cosine"])
 
@@ -102,9 +137,9 @@ def fit_languages(docs: DataFrame, rows: int = 4000, centroids: int = 4, min_sim
                   key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn from all rows of ``docs`` with a text and a language.
 
-    Slot frequencies cover every one of them; the centroids are fitted on
-    about ``rows`` texts, shared out evenly among the languages and chosen by
-    a hash of the key.  A text is rejected under half the usual cosine of its
+    Slot frequencies, centroids and limits cover every one of them.  Only the
+    places where the centroids start come from about ``rows`` texts, shared out
+    evenly among the languages and chosen by a hash of the key.  A text is rejected under half the usual cosine of its
     language and length, and always under ``min_similarity``.  Without any such
     row the model knows no language.
     """
@@ -132,8 +167,9 @@ def fit_languages(docs: DataFrame, rows: int = 4000, centroids: int = 4, min_sim
         found[name] = cluster(x[mine[0]:mine[-1] + 1], centroids)
     if not found:
         return LanguageModel(idf, (), np.zeros((0, 1 << BITS)), np.zeros((0, LENGTHS)))
-    known, all_centroids = tuple(n for n, c in found.items() for _ in c), np.vstack(list(found.values()))
-    usual = usual_cosines(chosen, idf, known, all_centroids)
+    known = tuple(n for n, c in found.items() for _ in c)
+    all_centroids = refined(texts, idf, known, np.vstack(list(found.values())))
+    usual = usual_cosines(texts, idf, known, all_centroids)
     limits = np.full((len(known), LENGTHS), min_similarity)
     for i, name in enumerate(known):
         for size in range(1, LENGTHS):  # a length without texts has the limit of the next shorter one

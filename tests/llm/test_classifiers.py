@@ -2,6 +2,8 @@
 
 import re
 
+import numpy as np
+
 from rxlens.llm import languages, quality_rules, quality_scores
 
 DOCS = "doc_id long, text string, lang string, score string"
@@ -78,3 +80,11 @@ def test_a_language_left_out_of_training_is_rejected(spark, prose):
     got = {r.doc_id: r.rejected for r in languages.identify_languages(docs, model).collect()}
     assert not any(got[i] for i in got if i % 2 == 0)
     assert sum(got[i] for i in got if i % 2 and i % 5) >= 0.9 * 80
+
+
+def test_language_centroids_are_learned_from_all_texts(spark):
+    texts = [f"word{i} and some more of number {i * i}" for i in range(40)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    model = languages.fit_languages(docs, rows=5, centroids=1)
+    vectors = languages.unit_rows(np.stack([np.log1p(languages.gram_counts(t)) * model.idf for t in texts]))
+    assert np.allclose(model.centroids, languages.unit_rows(vectors.mean(0, keepdims=True)), atol=1e-5)
