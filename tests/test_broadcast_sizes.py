@@ -2,7 +2,9 @@
 
 import os
 
+from rxlens import shop_jobs
 from rxlens.sources.io import Sources
+from tests.sources_builder import write_sources
 
 
 def _plan(df) -> str:
@@ -25,3 +27,12 @@ def test_well_compressed_table_is_not_broadcast(spark, tmp_path):
     table = Sources(spark, folder).delivery
     plan = _with_threshold(spark, 2 * size, lambda: _plan(table.join(table.select("tran_id", "delivery_date", "tracking_number"), "tran_id")))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_pet_match_does_not_broadcast_what_only_its_files_make_small(spark, tmp_path, monkeypatch):
+    factors, store = [], shop_jobs.stored
+    monkeypatch.setattr(shop_jobs, "stored", lambda df, folder, name: factors.append(
+        float(spark.conf.get("spark.sql.sources.fileCompressionFactor"))) or store(df, folder, name))
+    spark.conf.set("spark.sql.sources.fileCompressionFactor", "1")
+    shop_jobs.patient_crosswalk_job(spark, write_sources(spark, str(tmp_path), {}))
+    assert factors and min(factors) > 1
