@@ -108,26 +108,19 @@ def _snapshot(history: DataFrame, as_of, start: dt.date, step: str, ceil, floor)
 
     w = Window.partitionBy("rxno").orderBy("status_date")
     with_next = dated.withColumn("_next", F.lead("status_date").over(w))
-    open_rows = with_next.filter(F.col("refill_status") == "Open")
     lo = F.greatest(ceil(F.col("status_date")), first_cal)
     upper = F.when(F.col("_next").isNull(), date_lit(as_of.date())) \
         .otherwise(F.least(F.date_sub(F.col("_next"), 1), date_lit(as_of.date())))
     hi = floor(upper)
-    open_snap = open_rows.filter(lo <= hi).withColumn(
-        "_cal", F.explode(F.sequence(lo, hi, F.expr(f"INTERVAL 1 {step}") if step == "MONTH"
-                                     else F.expr("INTERVAL 7 DAYS"))))
-
-    closing = dated.filter(F.col("refill_status").isin("Expired", "Complete", "Lost")
-                           & (F.col("status_date") >= first_cal))
-    closing = closing.withColumn("_cal", F.least(floor(F.col("status_date")), last_cal))
-
-    out = []
-    for part in (open_snap, closing):
-        out.append(part.select(
-            F.col("_cal").alias("status_date"), "rxno", "refill_status", "start_date",
-            "rx_expire_date", "doctor_id", "patient_id", "drug_id", "days_supply",
-            (F.year("start_date") == F.year("_cal")).alias("current_calendar")))
-    return union_all(out)
+    interval = F.expr("INTERVAL 1 MONTH" if step == "MONTH" else "INTERVAL 7 DAYS")
+    closing = F.col("refill_status").isin("Expired", "Complete", "Lost") & (F.col("status_date") >= first_cal)
+    # An event is either open or closing, so one pass over the history gives both kinds of rows.
+    dates = F.when((F.col("refill_status") == "Open") & (lo <= hi), F.sequence(lo, hi, interval)) \
+        .when(closing, F.array(F.least(floor(F.col("status_date")), last_cal)))
+    return with_next.withColumn("_cal", F.explode(dates)).select(
+        F.col("_cal").alias("status_date"), "rxno", "refill_status", "start_date",
+        "rx_expire_date", "doctor_id", "patient_id", "drug_id", "days_supply",
+        (F.year("start_date") == F.year("_cal")).alias("current_calendar"))
 
 
 def refill_status_monthly(history: DataFrame, as_of=DEFAULT_AS_OF,

@@ -13,6 +13,13 @@ def test_status_history_stores_only_the_columns_it_reads(spark, tmp_path, monkey
     assert kept["refill_state"].columns == history.STATE_COLUMNS
 
 
+def test_weekly_snapshot_reads_the_history_once_and_does_not_store_it(spark, sf001, monkeypatch):
+    kept, store = [], jobs.stored
+    monkeypatch.setattr(jobs, "stored", lambda df, folder, name: kept.append(name) or store(df, folder, name))
+    plan = jobs.refill_status_weekly_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert kept == ["fill_fact", "refill_state"] and plan.count("lead(") == 1
+
+
 def test_table_equality_stores_only_the_columns_it_reads(spark, tmp_path, monkeypatch):
     kept = {}
     monkeypatch.setattr(ops_jobs, "stored", lambda df, folder, name: kept.setdefault(name, df))
