@@ -20,6 +20,13 @@ def test_weekly_snapshot_reads_the_history_once_and_does_not_store_it(spark, sf0
     assert kept == ["fill_fact", "refill_state"] and plan.count("lead(") == 1
 
 
+def test_monthly_snapshot_is_stored_and_its_history_is_not(spark, sf001, monkeypatch):
+    kept, store = [], jobs.stored
+    monkeypatch.setattr(jobs, "stored", lambda df, folder, name: kept.append(name) or store(df, folder, name))
+    jobs.refill_status_monthly_job(spark, sf001)
+    assert kept == ["fill_fact", "refill_state", "refill_status_monthly"]
+
+
 def test_table_equality_stores_only_the_columns_it_reads(spark, tmp_path, monkeypatch):
     kept = {}
     monkeypatch.setattr(ops_jobs, "stored", lambda df, folder, name: kept.setdefault(name, df))
