@@ -20,6 +20,14 @@ def _stars(edges: DataFrame) -> DataFrame:
     return small.union(least.select("a", "m")).distinct()
 
 
+def _joined(edges: DataFrame) -> bool:
+    """Whether every component is one star: no node has two edges up, or edges both up and down."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not nodes.where("up > 1 or up + down > 1").agg(F.count("*")).first()[0]
+
+
 def components(edges: DataFrame, folder: str, name: str) -> DataFrame:
     """(id, component) for every node of ``edges`` (a, b) but the smallest of
     each component, which is its name.
@@ -28,10 +36,9 @@ def components(edges: DataFrame, folder: str, name: str) -> DataFrame:
     the logarithm of the number of nodes; each round is stored in ``folder``.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before, i = None, 0
+    i = 0
     while True:
         edges = stored(_stars(edges), folder, f"{name}-{i}")
-        mark = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
-        if mark == before or not mark[0]:
+        if _joined(edges):
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        before, i = mark, i + 1
+        i += 1

@@ -204,7 +204,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", tex
         found = stored(confirmed(candidates, sets, percent), folder, f"links-{name}")
         links = links.union(found)
         if found.take(1):
-            roots = components(links, folder, f"roots-{name}")
+            # The components so far are stars already, so only the new links have to be worked in.
+            roots = components(roots.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found), folder, f"roots-{name}")
 
     def divided(rows: DataFrame, by: str, name: str) -> DataFrame:
         """The rows of groups that hold several components, with ``root``, the
